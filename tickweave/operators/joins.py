@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check on the side that may be broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Largest row count of a dimension side that is shipped to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with a side expected to be small.
+
+    The small side is counted first; it is broadcast only when it holds at
+    most ``max_rows`` rows, otherwise the join is left to a shuffle join.
+    Only batch DataFrames can be counted, so ``small`` must not be a stream.
+    """
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
