@@ -14,7 +14,8 @@ Reject reasons, first match wins:
   numeral with optional sign and exponent, or is NaN, infinite, or of
   magnitude 10^12 or more.
 
-Prices are rounded half up to six decimals (``DECIMAL(18,6)``).
+Prices are rounded half up to six decimals (``DECIMAL(18,6)``). A payload
+rejected as ``bad_payload`` yields no symbol and no trade time.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ STRICT_JSON_OPTIONS = {
 }
 
 # Decimal numeral with optional sign and exponent, such as 12, -0.5, .5, 1e3.
-DECIMAL_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # JSON text that opens an array (standard JSON whitespace allowed first).
 ARRAY_START = r"^[ \t\r\n]*\["
 
@@ -77,11 +78,12 @@ def decode_quotes(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     reason = (F.when(F.col("_is_array").isNull() | ~F.col("_is_array") | F.col("_q").isNull(), F.lit(BAD_PAYLOAD))
               .when(F.col("_q.LastTradePrice").isNull(), F.lit(MISSING_PRICE))
               .when(F.col("_num").isNull(), F.lit(BAD_PRICE)))
+    readable = F.col("_is_array") & F.col("_q").isNotNull()
     return staged.select(
         *keep,
-        F.col("_q.StockSymbol").alias("symbol"),
+        F.when(readable, F.col("_q.StockSymbol")).alias("symbol"),
         F.when(reason.isNull(), F.col("_num")).alias("price"),
-        F.col("_q.LastTradeTime").alias("trade_time"),
+        F.when(readable, F.col("_q.LastTradeTime")).alias("trade_time"),
         reason.alias("reject_reason"))
 
 
@@ -136,7 +138,7 @@ WITH msg AS (
          THEN TRY_CAST(ptxt AS DECIMAL(18,6)) END AS n
   FROM pr
 )
-SELECT topic, "partition", "offset", "timestamp", symbol,
+SELECT topic, "partition", "offset", make_timestamp(epoch_us("timestamp")) AS "timestamp", symbol,
   CASE WHEN ok AND pj IS NOT NULL AND json_type(pj) <> 'NULL' THEN n END AS price,
   trade_time,
   CASE WHEN NOT ok THEN 'bad_payload'
@@ -144,3 +146,6 @@ SELECT topic, "partition", "offset", "timestamp", symbol,
        WHEN n IS NULL THEN 'bad_price' END AS reject_reason
 FROM num
 """
+
+# Reference SQL (DuckDB): distinct valid quote messages.
+VALID_QUOTES_SQL = f"SELECT * FROM ({DECODED_QUOTES_SQL}) WHERE reject_reason IS NULL"

@@ -21,8 +21,12 @@ def message_order() -> Column:
 
 
 def mean_of(sum_col: Column, n_col: Column) -> Column:
-    """Exact decimal sum divided by a count, as a double."""
-    return (sum_col / n_col).cast("double")
+    """Exact decimal sum divided by a count, as a double.
+
+    The sum is held at DECIMAL(28,6) so the quotient keeps 16 decimals before
+    the conversion to double.
+    """
+    return (sum_col.cast(SUM_TYPE) / n_col).cast("double")
 
 
 def window_stats(valid: DataFrame, duration: str = "5 seconds", by: tuple = (),

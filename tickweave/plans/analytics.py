@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from ..functions.quotes import VALID_QUOTES_SQL
+from ..functions.spot import USD_SPOTS_SQL
 from ..functions.timeparts import floor_to, millis_between, utc_day
 from ..operators import messages as M
 from ..operators import sequences as SQ
@@ -177,3 +179,90 @@ def closing_price_daily(spark: SparkSession, data_dir: str, close_hour_utc: int
     order = F.struct("timestamp", "partition", "offset")
     return (before.groupBy("symbol", "day")
             .agg(F.max_by("price", order).alias("close_price"), F.max("timestamp").alias("as_of")))
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+_SYMBOL_QUOTES_SQL = f"SELECT * FROM ({VALID_QUOTES_SQL}) v WHERE symbol IS NOT NULL"
+
+RETURNS_SQL = f"""
+WITH o AS (
+  SELECT *, lag(price) OVER w AS prev_price, lag("timestamp") OVER w AS prev_ts
+  FROM ({_SYMBOL_QUOTES_SQL}) q
+  WINDOW w AS (PARTITION BY symbol ORDER BY "timestamp", "partition", "offset"))
+SELECT topic, "partition", "offset", symbol, "timestamp", price, prev_price,
+       CASE WHEN prev_price <> 0 THEN CAST(price / prev_price AS DOUBLE) - 1 END AS ret,
+       (epoch_us("timestamp") - epoch_us(prev_ts)) // 1000 AS gap_ms
+FROM o WHERE prev_ts IS NOT NULL
+"""
+
+SPIKE_ALERTS_SQL = f"""
+SELECT topic, "partition", "offset", symbol, "timestamp", price, prev_price, ret,
+       CASE WHEN ret > 0 THEN 'up' ELSE 'down' END AS direction
+FROM ({RETURNS_SQL}) r WHERE gap_ms <= 60000 AND abs(ret) > 0.05
+"""
+
+FEED_GAP_SQL = f"""
+WITH o AS (
+  SELECT symbol, CAST("timestamp" AS DATE) AS day, "timestamp",
+         lag("timestamp") OVER (PARTITION BY symbol, CAST("timestamp" AS DATE)
+                                ORDER BY "timestamp", "partition", "offset") AS prev_ts
+  FROM ({_SYMBOL_QUOTES_SQL}) q),
+g AS (SELECT *, (epoch_us("timestamp") - epoch_us(prev_ts)) // 1000 AS gap FROM o)
+SELECT symbol, day, count(*) AS messages, max(gap) AS max_gap_ms,
+       arg_max(prev_ts, (gap, -epoch_us(prev_ts))) FILTER (WHERE gap IS NOT NULL) AS gap_start
+FROM g GROUP BY 1, 2
+"""
+
+CLOSING_PRICE_SQL = f"""
+SELECT symbol, CAST("timestamp" AS DATE) AS day,
+       arg_max(price, (epoch_us("timestamp"), "partition", "offset")) AS close_price, max("timestamp") AS as_of
+FROM ({_SYMBOL_QUOTES_SQL}) q
+WHERE epoch_us("timestamp") % 86400000000 <= 21 * 3600000000
+GROUP BY 1, 2
+"""
+
+_MINUTE_BARS_SQL = f"""
+SELECT symbol, date_trunc('minute', "timestamp") AS minute,
+       arg_max(price, (epoch_us("timestamp"), "partition", "offset")) AS close
+FROM ({_SYMBOL_QUOTES_SQL}) q GROUP BY 1, 2
+"""
+
+DAILY_VOLATILITY_SQL = f"""
+WITH b AS (SELECT *, CAST(minute AS DATE) AS day FROM ({_MINUTE_BARS_SQL}) m),
+r AS (SELECT symbol, day,
+             ln(CAST(close AS DOUBLE) / CAST(lag(close) OVER (PARTITION BY symbol, day ORDER BY minute) AS DOUBLE)) AS r
+      FROM b)
+SELECT symbol, day, count(*) AS bars, count(*) - 1 AS returns,
+       CASE WHEN count(*) - 1 >= 2 THEN stddev_samp(r) END AS volatility
+FROM r GROUP BY 1, 2
+"""
+
+TOP_MOVERS_SQL = f"""
+WITH d AS (
+  SELECT symbol, CAST("timestamp" AS DATE) AS day, count(*) AS n,
+         arg_min(price, (epoch_us("timestamp"), "partition", "offset")) AS open,
+         arg_max(price, (epoch_us("timestamp"), "partition", "offset")) AS close
+  FROM ({_SYMBOL_QUOTES_SQL}) q GROUP BY 1, 2),
+m AS (SELECT day, symbol, open, close, CAST(close / open AS DOUBLE) - 1 AS move FROM d WHERE n >= 2 AND open <> 0),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY abs(move) DESC, encode(symbol) ASC) AS INTEGER) AS mover_rank
+      FROM m)
+SELECT day, mover_rank, symbol, open, close, move FROM r WHERE mover_rank <= 10
+"""
+
+PRICE_IN_BTC_SQL = f"""
+WITH q AS ({_SYMBOL_QUOTES_SQL}),
+s AS (SELECT "timestamp" AS sts, amount FROM ({USD_SPOTS_SQL}) u)
+SELECT q.topic, q."partition", q."offset", q.symbol, q."timestamp", q.price, s.amount AS spot_amount,
+       CAST(q.price / s.amount AS DOUBLE) AS btc_price
+FROM q ASOF LEFT JOIN s ON q."timestamp" >= s.sts
+"""
+
+PRICE_SNAPSHOT_1M_SQL = f"""
+WITH q AS (SELECT symbol, price, "timestamp", epoch_us("timestamp") AS us, "partition", "offset"
+           FROM ({_SYMBOL_QUOTES_SQL}) v),
+lim AS (SELECT (max(us) + 59999999) // 60000000 * 60000000 AS until FROM q),
+firsts AS (SELECT symbol, (min(us) + 59999999) // 60000000 * 60000000 AS t0 FROM q GROUP BY symbol),
+ticks AS (SELECT symbol, make_timestamp(t) AS tick FROM firsts, lim, range(t0, until + 1, 60000000) r(t))
+SELECT t.symbol, t.tick, q.price, q."timestamp" AS as_of
+FROM ticks t ASOF JOIN q ON q.symbol = t.symbol AND q."timestamp" <= t.tick
+"""

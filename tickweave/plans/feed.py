@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.quotes import decode_quotes
+from ..functions.quotes import VALID_QUOTES_SQL, decode_quotes
 from ..functions.timeparts import EASTERN_OFFSET_SECONDS, local_second_of_day, utc_day
 from ..operators import audits as A
 from ..operators import messages as M
@@ -91,3 +91,72 @@ def trade_time_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     lag = F.pmod(clock_minute - trade_minute + 720, F.lit(1440)) - 720
     return (valid.select(utc_day("timestamp").alias("day"), F.when(ok, lag).cast("int").alias("lag_minutes"))
             .groupBy("day", "lag_minutes").agg(F.count(F.lit(1)).alias("n")))
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+_ALL_ROWS_SQL = "SELECT * FROM quote_topic UNION ALL SELECT * FROM spot_topic"
+
+PARTITION_SUMMARY_SQL = f"""
+SELECT topic, "partition", count(*) AS stored_rows, count(DISTINCT "offset") AS messages,
+       count(*) - count(DISTINCT "offset") AS copies, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       make_timestamp(min(epoch_us("timestamp"))) AS first_ts, make_timestamp(max(epoch_us("timestamp"))) AS last_ts
+FROM ({_ALL_ROWS_SQL}) a GROUP BY 1, 2
+"""
+
+EXACT_COPIES_SQL = f"""
+SELECT topic, "partition", "offset", count(*) AS stored,
+       count(DISTINCT (key, value, "timestamp", "timestampType")) = 1 AS same
+FROM ({_ALL_ROWS_SQL}) a GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+THROUGHPUT_HOURLY_SQL = f"""
+SELECT topic, "partition", make_timestamp(epoch_us("timestamp") // 3600000000 * 3600000000) AS hour,
+       count(*) AS messages, count(*) - count(value) AS null_values,
+       coalesce(sum(octet_length(value)), 0) AS value_bytes, CAST(max(octet_length(value)) AS INTEGER) AS max_value_bytes
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM ({_ALL_ROWS_SQL}) a) m GROUP BY 1, 2, 3
+"""
+
+RESEND_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM quote_topic WHERE value IS NOT NULL),
+g AS (SELECT *, min(("partition", "offset")) OVER (PARTITION BY value, "timestamp") AS o FROM m)
+SELECT topic, "partition", "offset", make_timestamp(epoch_us("timestamp")) AS "timestamp",
+       o[1] AS original_partition, o[2] AS original_offset
+FROM g WHERE ("partition", "offset") <> o
+"""
+
+LATE_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", epoch_us("timestamp") AS us
+           FROM quote_topic),
+a AS (SELECT *, max(us) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead FROM m)
+SELECT topic, "partition", "offset", make_timestamp(us) AS "timestamp", (ahead - us) // 1000 AS lateness_ms
+FROM a WHERE (ahead - us) // 1000 > 1000
+"""
+
+WATCHLIST_COVERAGE_SQL = f"""
+SELECT w.symbol, count(v.symbol) AS messages, min(v."timestamp") AS first_seen, max(v."timestamp") AS last_seen
+FROM (SELECT DISTINCT symbol FROM watchlist) w LEFT JOIN ({VALID_QUOTES_SQL}) v ON v.symbol = w.symbol
+GROUP BY w.symbol
+"""
+
+UNWATCHED_SQL = f"""
+SELECT symbol, count(*) AS messages FROM ({VALID_QUOTES_SQL}) v
+WHERE symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM watchlist) GROUP BY symbol
+"""
+
+TRADE_TIME_LAG_SQL = f"""
+WITH v AS (
+  SELECT CAST("timestamp" AS DATE) AS day, trade_time,
+         CAST((((epoch_us("timestamp") // 1000000 - 18000) % 86400 + 86400) % 86400) // 60 AS INTEGER) AS clock
+  FROM ({VALID_QUOTES_SQL}) q),
+p AS (
+  SELECT day, clock,
+    CASE WHEN regexp_full_match(trade_time, '(1[0-2]|[1-9]):[0-5][0-9](AM|PM)') THEN
+      (CAST(split_part(trade_time, ':', 1) AS INTEGER) % 12 + CASE WHEN suffix(trade_time, 'PM') THEN 12 ELSE 0 END) * 60
+      + CAST(substr(split_part(trade_time, ':', 2), 1, 2) AS INTEGER) END AS tm
+  FROM v)
+SELECT day, CAST(CASE WHEN tm IS NOT NULL THEN ((clock - tm + 720) % 1440 + 1440) % 1440 - 720 END AS INTEGER) AS lag_minutes,
+       count(*) AS n
+FROM p GROUP BY 1, 2
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ..functions.spot import spot_key, spot_value
+from ..functions.spot import DECODED_SPOTS_SQL, USD_SPOTS_SQL, spot_key, spot_value
 from ..functions.timeparts import EASTERN_OFFSET_SECONDS, clock_text, local_second_of_day
 from ..operators import messages as M
 from ..operators import windows as W
@@ -109,3 +109,60 @@ def spot_poll_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = spot_publish(read_table(spark, data_dir, "spot_ticks"))
     topic_write(messages, out)
     return spark.read.parquet(out).select(F.col("offset").alias("seq"), "key", "value", "topic", "timestamp")
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+TOPIC_INGEST_SQL = DECODED_SPOTS_SQL
+
+AVERAGE_1M_SQL = f"""
+SELECT date_trunc('minute', "timestamp") AS window_start, count(*) AS n,
+       CAST(sum(amount) AS DOUBLE) / count(*) AS average, min(amount) AS min_amount, max(amount) AS max_amount
+FROM ({USD_SPOTS_SQL}) s GROUP BY 1
+"""
+
+OHLC_1H_SQL = f"""
+SELECT date_trunc('hour', "timestamp") AS hour,
+       arg_min(amount, (epoch_us("timestamp"), "partition", "offset")) AS open, max(amount) AS high,
+       min(amount) AS low, arg_max(amount, (epoch_us("timestamp"), "partition", "offset")) AS close, count(*) AS n
+FROM ({USD_SPOTS_SQL}) s GROUP BY 1
+"""
+
+IMPLIED_FX_1H_SQL = f"""
+WITH m AS (
+  SELECT date_trunc('hour', "timestamp") AS hour, currency, CAST(sum(amount) AS DOUBLE) / count(*) AS a
+  FROM ({DECODED_SPOTS_SQL}) s WHERE reject_reason IS NULL GROUP BY 1, 2)
+SELECT c.hour, c.currency, u.a AS usd_avg, c.a AS cur_avg, u.a / c.a AS usd_per_unit
+FROM m c JOIN m u ON u.hour = c.hour AND u.currency = 'USD' WHERE c.currency <> 'USD'
+"""
+
+KEY_CLOCK_CHECK_SQL = r"""
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM spot_topic),
+k AS (
+  SELECT topic, "partition", "offset", try(decode(key)) AS key_time,
+         CAST(((epoch_us("timestamp") // 1000000 - 18000) % 86400 + 86400) % 86400 AS INTEGER) AS cs
+  FROM m),
+c AS (SELECT *, printf('%02d:%02d:%02d', cs // 3600, (cs // 60) % 60, cs % 60) AS clock FROM k)
+SELECT topic, "partition", "offset", key_time, clock,
+  CASE WHEN regexp_full_match(key_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN
+    CAST(((cs - (CAST(substr(key_time, 1, 2) AS INTEGER) * 3600 + CAST(substr(key_time, 4, 2) AS INTEGER) * 60
+                 + CAST(substr(key_time, 7, 2) AS INTEGER)) + 43200) % 86400 + 86400) % 86400 - 43200 AS INTEGER)
+  END AS diff_seconds
+FROM c WHERE key_time IS DISTINCT FROM clock
+"""
+
+RESEND_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM spot_topic),
+g AS (SELECT *, min(("partition", "offset")) OVER (PARTITION BY key, value, "timestamp") AS o FROM m)
+SELECT topic, "partition", "offset", make_timestamp(epoch_us("timestamp")) AS "timestamp",
+       o[1] AS original_partition, o[2] AS original_offset
+FROM g WHERE ("partition", "offset") <> o
+"""
+
+POLL_PUBLISH_SQL = """
+WITH t AS (SELECT DISTINCT ON (seq) * FROM spot_ticks WHERE currency = 'USD' AND amount IS NOT NULL),
+k AS (SELECT *, CAST(((epoch_us(ts) // 1000000 - 18000) % 86400 + 86400) % 86400 AS INTEGER) AS cs FROM t)
+SELECT seq, encode(printf('%02d:%02d:%02d', cs // 3600, (cs // 60) % 60, cs % 60)) AS key,
+       encode(currency || ' ' || CAST(amount AS VARCHAR)) AS value, 'btc-spot' AS topic,
+       make_timestamp(epoch_us(ts)) AS "timestamp"
+FROM k
+"""

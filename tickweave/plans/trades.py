@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions.quotes import VALID_QUOTES_SQL
 from ..functions.timeparts import local_day
 from ..operators import messages as M
 from ..operators import trades as TR
@@ -67,3 +68,57 @@ def trade_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def empty_trade_table(spark: SparkSession) -> DataFrame:
     """An empty table in the trade schema."""
     return spark.createDataFrame([], TRADE_SCHEMA)
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+_WINNERS_SQL = f"""
+SELECT symbol AS stock_symbol, trade_time,
+       arg_max(price, (epoch_us("timestamp"), "partition", "offset")) AS trade_price,
+       max("timestamp") AS last_ts
+FROM ({VALID_QUOTES_SQL}) v GROUP BY symbol, trade_time
+"""
+
+_COMPARE_SQL = f"""
+SELECT coalesce(t.stock_symbol, w.stock_symbol) AS stock_symbol, coalesce(t.trade_time, w.trade_time) AS trade_time,
+       t.trade_price AS stored_price, w.trade_price AS topic_price,
+       t.stock_symbol IS NOT NULL AS in_table, w.tag IS NOT NULL AS in_topic
+FROM trade_history t
+FULL OUTER JOIN (SELECT *, 1 AS tag FROM ({_WINNERS_SQL})) w
+  ON t.stock_symbol IS NOT DISTINCT FROM w.stock_symbol AND t.trade_time IS NOT DISTINCT FROM w.trade_time
+"""
+
+PERSIST_REPORT_SQL = f"""
+SELECT stock_symbol, trade_time,
+       CASE WHEN NOT in_table THEN 'insert' WHEN stored_price = topic_price THEN 'same' ELSE 'update' END AS action,
+       stored_price AS old_price, topic_price AS new_price
+FROM ({_COMPARE_SQL}) c WHERE in_topic
+"""
+
+PERSISTED_TABLE_SQL = f"""
+SELECT stock_symbol, trade_time, CASE WHEN in_topic THEN topic_price ELSE stored_price END AS trade_price
+FROM ({_COMPARE_SQL}) c
+"""
+
+RECONCILE_SQL = f"""
+SELECT * FROM (
+  SELECT stock_symbol, trade_time,
+         CASE WHEN NOT in_topic THEN 'only_table' WHEN NOT in_table THEN 'only_topic'
+              WHEN stored_price IS DISTINCT FROM topic_price THEN 'differs' END AS status,
+         stored_price, topic_price
+  FROM ({_COMPARE_SQL}) c) r
+WHERE status IS NOT NULL
+"""
+
+UPSERT_DATED_SQL = f"""
+SELECT symbol AS stock_symbol, CAST(make_timestamp(epoch_us("timestamp") - 18000000000) AS DATE) AS trade_date,
+       trade_time, arg_max(price, (epoch_us("timestamp"), "partition", "offset")) AS trade_price,
+       max("timestamp") AS last_ts
+FROM ({VALID_QUOTES_SQL}) v GROUP BY 1, 2, 3
+"""
+
+NONE_CLEANUP_SQL = """
+SELECT CASE WHEN stock_symbol = 'None' THEN NULL ELSE stock_symbol END AS stock_symbol,
+       CASE WHEN trade_time = 'None' THEN NULL ELSE trade_time END AS trade_time,
+       trade_price, coalesce(stock_symbol = 'None', false) OR coalesce(trade_time = 'None', false) AS changed
+FROM trade_history
+"""
