@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from ..functions.timeparts import MICROS_PER_SECOND
+from ..session import work_root
 
 # Message order within a topic.
 MESSAGE_ORDER = ("timestamp", "partition", "offset")
@@ -96,31 +97,95 @@ def add_running_max(df: DataFrame, by: list[str], value: str, bucket: Column, or
     return joined.select(*df.columns, F.greatest("_local_max", "_carry").alias(name))
 
 
+def segmented_ewm(seg: np.ndarray, x: np.ndarray, alpha: float, carry=None, chunk: int = 512):
+    """Row-by-row EWMA over consecutive segments of a sorted array, vectorized.
+
+    ``seg`` labels segments (equal labels are contiguous). Each segment starts
+    from its first value (``y_-1 = x_0``), except the first segment when
+    ``carry = (y_prev, n_prev)`` continues a segment from an earlier batch.
+    Returns (y, position within segment). Rows are processed in chunks of at
+    most ``chunk`` rows so the closed form never overflows; chunks of one
+    segment are chained through their boundary values.
+    """
+    n = len(x)
+    d = 1.0 - alpha
+    if n == 0:
+        return np.empty(0), np.empty(0, dtype="int64")
+    starts = np.r_[True, seg[1:] != seg[:-1]]
+    seg_id = np.cumsum(starts) - 1
+    seg_start = np.flatnonzero(starts)
+    pos = np.arange(n) - seg_start[seg_id]
+    if carry is not None:
+        pos[seg_id == 0] += int(carry[1])
+    chunk_starts = starts | (pos % chunk == 0)
+    chunk_id = np.cumsum(chunk_starts) - 1
+    c_start = np.flatnonzero(chunk_starts)
+    q = np.arange(n) - c_start[chunk_id]
+    # Zero-started local sums within a chunk: a * sum_k d^(q_i - q_k) x_k.
+    scaled = pd.Series(x * d ** (-q.astype("float64")))
+    csum = scaled.groupby(chunk_id).cumsum().to_numpy()
+    local = alpha * csum * d ** q.astype("float64")
+    # Value entering each chunk: the segment's first price, the carry, or the previous chunk's end.
+    n_chunks = len(c_start)
+    y_in = np.empty(n_chunks)
+    first_chunk_of_seg = starts[c_start]
+    c_len = np.diff(np.r_[c_start, n])
+    c_last = c_start + c_len - 1
+    for c in range(n_chunks):
+        if first_chunk_of_seg[c]:
+            if c == 0 and carry is not None:
+                y_in[c] = float(carry[0])
+            else:
+                y_in[c] = x[c_start[c]]
+        else:
+            y_in[c] = local[c_last[c - 1]] + d ** c_len[c - 1] * y_in[c - 1]
+    y = local + d ** (q + 1).astype("float64") * y_in[chunk_id]
+    return y, pos
+
+
 def ewma(rows: DataFrame, alpha: float, by: str = "symbol", value: str = "price",
          bucket_seconds: int = DEFAULT_BUCKET_SECONDS, order=MESSAGE_ORDER) -> DataFrame:
     """Exponentially weighted moving average, updated row by row, per group.
 
     The first row of a group gives its own value; each later row gives
     ``alpha * value + (1 - alpha) * previous``, in doubles. The recurrence is
-    linear, so each (group, bucket) is scanned on its own with a vectorized
-    pandas pass and corrected by the carried-in average of earlier buckets:
-    ``true_j = local_j + (1 - alpha)^(j + 1) * (carry - first value of bucket)``.
+    linear, so each (group, time bucket) is scanned on its own, starting from
+    its first value, and then corrected by the true average entering the
+    bucket: ``true_j = local_j + (1 - alpha)^(j + 1) * (carry - first value)``.
+
+    The local scan runs over hash partitions of (group, bucket), sorted, as a
+    streaming pass over Arrow batches with state carried between batches, so
+    memory does not depend on how many rows one bucket holds. The carries come
+    from a per-bucket summary (one row per group and bucket).
     """
     order = list(order)
     decay = 1.0 - alpha
     keep = rows.columns
-    staged = rows.withColumn("_bucket", time_bucket("timestamp", bucket_seconds).cast("long"))
+    spark = rows.sparkSession
+    staged = (rows.withColumn("_bucket", time_bucket("timestamp", bucket_seconds).cast("long"))
+              .withColumn("_x", F.col(value).cast("double")))
     out_schema = T.StructType(list(staged.schema.fields) + [
         T.StructField("_local", T.DoubleType()), T.StructField("_pos", T.LongType())])
 
-    def scan_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        x = pdf[value].astype("float64")
-        pdf["_local"] = x.ewm(alpha=alpha, adjust=False).mean().to_numpy()
-        pdf["_pos"] = np.arange(len(pdf), dtype="int64")
-        return pdf
-
-    local = staged.groupBy(by, "_bucket").applyInPandas(scan_bucket, out_schema)
+    def scan(batches):
+        carry_key, carry = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = list(zip(pdf[by].to_numpy(), pdf["_bucket"].to_numpy()))
+            codes = pd.factorize(pd.Series(keys, dtype="object"))[0]
+            first_carry = carry if carry_key is not None and keys[0] == carry_key else None
+            y, pos = segmented_ewm(codes, pdf["_x"].to_numpy(dtype="float64"), alpha, first_carry)
+            pdf["_local"] = y
+            pdf["_pos"] = pos
+            carry_key, carry = keys[-1], (y[-1], pos[-1] + 1)
+            yield pdf
+
+    local = (staged.repartition(by, "_bucket")
+             .sortWithinPartitions(by, "_bucket", *order)
+             .mapInPandas(scan, out_schema))
+    work_root(spark)
+    local = local.checkpoint()
     summary_schema = T.StructType([
         T.StructField(by, rows.schema[by].dataType), T.StructField("_bucket", T.LongType()),
         T.StructField("_carry", T.DoubleType()), T.StructField("_x0", T.DoubleType())])
