@@ -93,14 +93,15 @@ def payload_fields(decoded_with_value: DataFrame) -> DataFrame:
     ``decoded_with_value`` holds distinct messages with ``value`` and
     ``reject_reason``; messages not rejected as ``bad_payload`` are considered.
     """
-    considered = decoded_with_value.where(
+    candidates = decoded_with_value.where(
         F.col("reject_reason").isNull() | (F.col("reject_reason") != "bad_payload"))
     keys = F.array_distinct(F.json_object_keys(F.get_json_object(utf8_text(F.col("value")), "$[0]")))
-    fields = considered.select(F.explode_outer(keys).alias("field"))
+    # Messages whose element 0 could be read member by member.
+    considered = candidates.select(keys.alias("keys")).where(F.col("keys").isNotNull())
+    fields = considered.select(F.explode("keys").alias("field"))
     counts = fields.groupBy("field").agg(F.count(F.lit(1)).alias("messages"))
     total = considered.count()
-    return (counts.where(F.col("field").isNotNull())
-            .select("field", "messages", (F.col("messages") / F.lit(total)).cast("double").alias("share")))
+    return counts.select("field", "messages", (F.col("messages") / F.lit(total)).cast("double").alias("share"))
 
 
 def hourly_throughput(messages: DataFrame) -> DataFrame:
