@@ -4,6 +4,11 @@ A topic dump may hold exact copies of a message (same topic, partition and
 offset). Every job counts a message once, so ``distinct_messages`` is the
 first step. Decoding runs before the de-duplication where possible so that
 the shuffle carries the narrow decoded columns, not payload bytes.
+
+Stored rows that share (topic, partition, offset) are whole copies, so
+decoded rows are de-duplicated with ``distinct()``: a hash aggregate over
+all columns with a map-side combine. ``dropDuplicates`` on the key would
+carry the string columns through ``first()`` and force a sort aggregate.
 """
 
 from __future__ import annotations
@@ -21,21 +26,20 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def decoded_quotes(messages: DataFrame) -> DataFrame:
-    """Every distinct quote message, decoded (topic_decode layout)."""
-    return distinct_messages(decode_quotes(messages))
+    """Every distinct quote message, decoded."""
+    return decode_quotes(messages).distinct()
 
 
 def valid_quotes(messages: DataFrame) -> DataFrame:
     """Distinct quote messages that decode to a price."""
-    return (distinct_messages(decode_quotes(messages).where(F.col("reject_reason").isNull()))
-            .drop("reject_reason"))
+    return decode_quotes(messages).where(F.col("reject_reason").isNull()).drop("reject_reason").distinct()
 
 
 def quote_rejects(messages: DataFrame) -> DataFrame:
     """Distinct rejected quote messages with their raw value and reason."""
     decoded = decode_quotes(messages, keep=["topic", "partition", "offset", "timestamp", "value"])
-    return (distinct_messages(decoded.where(F.col("reject_reason").isNotNull()))
-            .select("topic", "partition", "offset", "timestamp", "value", "reject_reason"))
+    return (decoded.where(F.col("reject_reason").isNotNull())
+            .select("topic", "partition", "offset", "timestamp", "value", "reject_reason").distinct())
 
 
 def split_quotes(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -45,14 +49,13 @@ def split_quotes(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def decoded_spots(messages: DataFrame) -> DataFrame:
     """Every distinct spot message, decoded."""
-    return distinct_messages(decode_spots(messages))
+    return decode_spots(messages).distinct()
 
 
 def usd_spots(messages: DataFrame, currency: str = "USD") -> DataFrame:
     """Distinct, well-formed spot prices in one currency."""
-    return (distinct_messages(decode_spots(messages)
-                              .where(F.col("reject_reason").isNull() & (F.col("currency") == currency)))
-            .select("topic", "partition", "offset", "timestamp", "currency", "amount"))
+    return (decode_spots(messages).where(F.col("reject_reason").isNull() & (F.col("currency") == currency))
+            .select("topic", "partition", "offset", "timestamp", "currency", "amount").distinct())
 
 
 def instrument_filter(df: DataFrame, column: str, values) -> DataFrame:

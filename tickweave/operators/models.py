@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.timeparts import floor_to, utc_day
+from ..session import work_root
 from . import windows as W
 
 
@@ -42,7 +43,9 @@ def return_clusters(valid: DataFrame, k: int = 6, min_days: int = 5, seed: int =
     period (0 where it has none); symbols with fewer than ``min_days``
     returns are left out. The day list is one entry per calendar day.
     """
-    rets = daily_log_returns(valid)
+    work_root(valid.sparkSession)
+    # Landed once: the day list, the counts and the pivot all read it.
+    rets = daily_log_returns(valid).checkpoint()
     counts = rets.groupBy("symbol").agg(F.count(F.lit(1)).alias("returns"),
                                         F.avg("r").alias("mean_return"), F.stddev_samp("r").alias("volatility"))
     eligible = counts.where(F.col("returns") >= min_days)
@@ -53,7 +56,8 @@ def return_clusters(valid: DataFrame, k: int = 6, min_days: int = 5, seed: int =
     if not cols:
         return eligible.select("symbol", F.lit(0).alias("cluster"), "returns", "mean_return", "volatility").limit(0)
     vec = VectorAssembler(inputCols=cols, outputCol="raw").transform(wide)
-    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
+    scaled = (StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
+              .fit(vec).transform(vec).select("symbol", "features").checkpoint())
     n = scaled.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
     assigned = model.transform(scaled).select("symbol", F.col("cluster").cast("int"))
@@ -85,7 +89,9 @@ def direction_model(valid: DataFrame, lags: int = 5, test_share: float = 0.2):
     The last ``test_share`` of days is held out. Returns (model, scored test
     rows, summary rows per split with rows, accuracy, AUC and positive rate).
     """
-    feats = minute_features(valid, lags)
+    work_root(valid.sparkSession)
+    # Landed once: every training and evaluation pass reads it.
+    feats = minute_features(valid, lags).checkpoint()
     days = sorted(r[0] for r in feats.select("day").distinct().collect())
     cut = days[max(1, int(len(days) * (1 - test_share))) - 1] if len(days) > 1 else None
     train = feats.where(F.col("day") <= cut) if cut else feats
