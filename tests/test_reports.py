@@ -13,7 +13,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickweave.functions.quotes import decode_quotes
-from tickweave.functions.timeparts import floor_to, utc_day
 from tickweave.operators import messages as M
 from tickweave.plans import analytics, feed, models, quotes
 from tickweave.sources.topics import read_table

@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, functions as F, types as T
+from pyspark.sql import functions as F, types as T
 
 
 @F.pandas_udf(T.StringType())
@@ -15,8 +15,3 @@ def canonical_symbol(symbol: pd.Series) -> pd.Series:
     NFKC folds full-width letters to ASCII; applied per distinct symbol.
     """
     return symbol.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).strip().upper())
-
-
-def exact_equal(left: Column, right: Column) -> Column:
-    """Null-safe equality: nulls match each other."""
-    return left.eqNullSafe(right)

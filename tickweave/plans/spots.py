@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.spot import DECODED_SPOTS_SQL, USD_SPOTS_SQL, spot_key, spot_value
 from ..functions.timeparts import EASTERN_OFFSET_SECONDS, clock_text, local_second_of_day
@@ -20,17 +20,6 @@ def _spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "spot_topic")
 
 
-def ingest_spot_topic(messages: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write the typed spot table (every distinct message) and its quarantine."""
-    decoded = M.decoded_spots(messages)
-    decoded.write.mode("overwrite").parquet(table_path)
-    typed = decoded.sparkSession.read.parquet(table_path)
-    (typed.where(F.col("reject_reason").isNotNull())
-     .join(M.distinct_messages(messages).select("topic", "partition", "offset", "value"),
-           ["topic", "partition", "offset"], "left_semi")
-     .write.mode("overwrite").parquet(quarantine_path))
-
-
 def spot_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the spot topic into a typed table of currency amounts with a quarantine."""
     root = run_folder(spark, "spot_ingest")
@@ -94,8 +83,8 @@ def spot_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def spot_publish(ticks: DataFrame, currency: str = "USD", topic: str = SPOT_TOPIC,
                  offset_seconds: int = EASTERN_OFFSET_SECONDS) -> DataFrame:
     """Spot messages of one currency: key = producer-clock ``HH:mm:ss``, value = ``CUR 123.45``."""
-    rows = (ticks.dropDuplicates(["seq"])
-            .where((F.col("currency") == currency) & F.col("amount").isNotNull()))
+    rows = M.instrument_filter(ticks.dropDuplicates(["seq"]), "currency", [currency]).where(
+        F.col("amount").isNotNull())
     return rows.select("seq", spot_key(F.col("ts"), offset_seconds).alias("key"),
                        spot_value(F.col("currency"), F.col("amount")).alias("value"),
                        F.lit(topic).alias("topic"), F.lit(0).alias("partition"),

@@ -7,13 +7,12 @@ broker options to ``topic_scan`` to run the same jobs against a broker.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_folder
-from ..sources.schemas import MESSAGE_KEY
 from ..sources.topics import read_table, table_path, topic_scan
 from ..streaming import jobs as J
-from ..streaming.sinks import read_batches, run_available, run_processing_time
+from ..streaming.sinks import DEFAULT_TIMEOUT_S, run_available, run_processing_time
 
 
 def _quote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +81,7 @@ def quote_topic_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     started = [w.trigger(availableNow=True).start() for w in queries]
     errors = []
     for q in started:
-        q.awaitTermination(J_TIMEOUT)
+        q.awaitTermination(DEFAULT_TIMEOUT_S)
         if q.isActive:
             q.stop()
             errors.append("timeout")
@@ -93,8 +92,6 @@ def quote_topic_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.read_quarantine(spark, f"{root}/quarantine")
 
 
-J_TIMEOUT = 900
-
 
 def _append_to_table(result: DataFrame, root: str) -> DataFrame:
     """Run an append-mode stream into a parquet table and read it back."""

@@ -9,8 +9,6 @@ checkpoint, so a sink folder belongs to exactly one checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -38,15 +36,6 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
         raise
 
 
-def for_each_batch(writer_df: DataFrame, handler: Callable[[DataFrame, int], None],
-                   checkpoint: str, query_name: str | None = None) -> DataStreamWriter:
-    """A ``foreachBatch`` writer with its own checkpoint."""
-    w = writer_df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if query_name:
-        w = w.queryName(query_name)
-    return w
-
-
 def run_available(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
     """Run a stream over everything available now, then stop; fail on error or timeout."""
     query = writer.trigger(availableNow=True).start()
