@@ -53,16 +53,14 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not root:
-        jdir = sc._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            root = jdir.get()
+        root = sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder before running jobs that write tables")
         root = tempfile.mkdtemp(prefix="tickweave-")
         spark.conf.set(_CHECKPOINT_KEY, root)
-    if sc._jsc.sc().getCheckpointDir().isEmpty():
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
