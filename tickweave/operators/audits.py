@@ -25,11 +25,13 @@ def repeated_messages(messages: DataFrame, content: list[str]) -> DataFrame:
 
     Null content matches only null. For each group of two or more, the
     member with the least (partition, offset) is the original; every other
-    member is listed with the original's partition and offset.
+    member is listed with the original's partition and offset. Stored copies
+    are dropped after the content is reduced to fingerprints, so neither
+    shuffle carries payload bytes.
     """
     fp = [F.length(c) for c in content] + [F.isnull(c) for c in content] + fingerprint(*content)
     keyed = messages.select("topic", "partition", "offset", "timestamp",
-                            *[x.alias(f"_k{i}") for i, x in enumerate(fp)])
+                            *[x.alias(f"_k{i}") for i, x in enumerate(fp)]).distinct()
     group = ["timestamp", *[f"_k{i}" for i in range(len(fp))]]
     w = Window.partitionBy(*group)
     first = F.min(F.struct("partition", "offset")).over(w)
@@ -90,14 +92,16 @@ def late_messages(messages: DataFrame, threshold_ms: int = 1000,
 def payload_fields(decoded_with_value: DataFrame) -> DataFrame:
     """Members seen in element 0 of well-formed payloads, with message counts and share.
 
-    ``decoded_with_value`` holds distinct messages with ``value`` and
-    ``reject_reason``; messages not rejected as ``bad_payload`` are considered.
+    ``decoded_with_value`` holds decoded messages with ``value`` and
+    ``reject_reason`` (stored copies allowed); messages not rejected as
+    ``bad_payload`` whose element 0 can be read member by member count.
+    Copies are dropped once each message is reduced to its member list.
     """
     candidates = decoded_with_value.where(
         F.col("reject_reason").isNull() | (F.col("reject_reason") != "bad_payload"))
     keys = F.array_distinct(F.json_object_keys(F.get_json_object(utf8_text(F.col("value")), "$[0]")))
-    # Messages whose element 0 could be read member by member.
-    considered = candidates.select(keys.alias("keys")).where(F.col("keys").isNotNull())
+    considered = (candidates.select("topic", "partition", "offset", keys.alias("keys"))
+                  .where(F.col("keys").isNotNull()).distinct())
     fields = considered.select(F.explode("keys").alias("field"))
     counts = fields.groupBy("field").agg(F.count(F.lit(1)).alias("messages"))
     total = considered.count()
@@ -105,13 +109,17 @@ def payload_fields(decoded_with_value: DataFrame) -> DataFrame:
 
 
 def hourly_throughput(messages: DataFrame) -> DataFrame:
-    """Messages, null values and payload bytes per topic partition and hour."""
-    size = F.octet_length("value")
-    return (messages.groupBy("topic", "partition", floor_to("timestamp", 3600).alias("hour"))
+    """Messages, null values and payload bytes per topic partition and hour.
+
+    Stored copies are dropped after each message is reduced to its size.
+    """
+    sized = messages.select("topic", "partition", "offset", "timestamp",
+                            F.col("value").isNull().alias("_null"), F.octet_length("value").alias("_size")).distinct()
+    return (sized.groupBy("topic", "partition", floor_to("timestamp", 3600).alias("hour"))
             .agg(F.count(F.lit(1)).alias("messages"),
-                 F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).cast("long").alias("null_values"),
-                 F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("value_bytes"),
-                 F.max(size).cast("int").alias("max_value_bytes")))
+                 F.sum(F.col("_null").cast("long")).alias("null_values"),
+                 F.coalesce(F.sum("_size"), F.lit(0)).cast("long").alias("value_bytes"),
+                 F.max("_size").cast("int").alias("max_value_bytes")))
 
 
 def symbol_variants(valid: DataFrame) -> DataFrame:

@@ -28,12 +28,12 @@ def topic_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_throughput_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and payload bytes per topic partition and hour of message time."""
-    return A.hourly_throughput(M.distinct_messages(_both_topics(spark, data_dir)))
+    return A.hourly_throughput(_both_topics(spark, data_dir))
 
 
 def quote_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote re-sends: same payload and create time under another offset."""
-    msgs = M.distinct_messages(read_table(spark, data_dir, "quote_topic")).where(F.col("value").isNotNull())
+    msgs = read_table(spark, data_dir, "quote_topic").where(F.col("value").isNotNull())
     return A.repeated_messages(msgs, ["value"])
 
 
@@ -46,8 +46,7 @@ def quote_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which members appear in element 0 of quote payloads, and how often."""
-    decoded = M.distinct_messages(decode_quotes(
-        read_table(spark, data_dir, "quote_topic"), keep=["topic", "partition", "offset", "value"]))
+    decoded = decode_quotes(read_table(spark, data_dir, "quote_topic"), keep=["topic", "partition", "offset", "value"])
     return A.payload_fields(decoded)
 
 

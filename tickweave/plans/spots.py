@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.spot import DECODED_SPOTS_SQL, USD_SPOTS_SQL, spot_key, spot_value
+from ..functions.spot import DECODED_SPOTS_SQL, USD_SPOTS_SQL, decode_spots, spot_key, spot_value
 from ..functions.timeparts import EASTERN_OFFSET_SECONDS, clock_text, local_second_of_day
 from ..operators import messages as M
 from ..operators import windows as W
@@ -21,15 +21,21 @@ def _spots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spot_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the spot topic into a typed table of currency amounts with a quarantine."""
+    """Decode the spot topic into a typed table of currency amounts with a quarantine.
+
+    The typed table holds every distinct message (rejects included, with
+    null currency and amount); the quarantine keeps the raw value of each
+    rejected message beside its reason.
+    """
     root = run_folder(spark, "spot_ingest")
     messages = _spots(spark, data_dir)
     decoded = M.decoded_spots(messages)
     decoded.write.mode("overwrite").parquet(f"{root}/spot_table")
     typed = spark.read.parquet(f"{root}/spot_table")
-    rejected = typed.where(F.col("reject_reason").isNotNull()).select("topic", "partition", "offset", "reject_reason")
-    raw = M.distinct_messages(messages).select("topic", "partition", "offset", "timestamp", "value")
-    raw.join(rejected, ["topic", "partition", "offset"]).write.mode("overwrite").parquet(f"{root}/quarantine")
+    quarantine = (decode_spots(messages, keep=["topic", "partition", "offset", "timestamp", "value"])
+                  .where(F.col("reject_reason").isNotNull())
+                  .select("topic", "partition", "offset", "timestamp", "value", "reject_reason").distinct())
+    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
     return typed
 
 
@@ -59,11 +65,10 @@ def spot_price_snapshot_1s(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spot_key_clock_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot messages whose key differs from the producer-clock time of their timestamp."""
-    msgs = M.distinct_messages(_spots(spark, data_dir).select("topic", "partition", "offset", "timestamp", "key"))
     clock_s = local_second_of_day("timestamp", EASTERN_OFFSET_SECONDS)
-    staged = msgs.select("topic", "partition", "offset",
-                         F.try_validate_utf8(F.col("key").cast("string")).alias("key_time"),
-                         clock_s.alias("_clock_s"))
+    staged = _spots(spark, data_dir).select(
+        "topic", "partition", "offset", F.try_validate_utf8(F.col("key").cast("string")).alias("key_time"),
+        clock_s.alias("_clock_s")).distinct()
     staged = staged.withColumn("clock", clock_text(F.col("_clock_s")))
     valid = F.col("key_time").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
     key_s = (F.substring("key_time", 1, 2).cast("int") * 3600 + F.substring("key_time", 4, 2).cast("int") * 60
@@ -76,8 +81,7 @@ def spot_key_clock_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spot_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot re-sends: messages repeating key, value and create time under another offset."""
-    msgs = M.distinct_messages(_spots(spark, data_dir))
-    return repeated_messages(msgs, ["key", "value"])
+    return repeated_messages(_spots(spark, data_dir), ["key", "value"])
 
 
 def spot_publish(ticks: DataFrame, currency: str = "USD", topic: str = SPOT_TOPIC,
