@@ -102,10 +102,14 @@ def payload_fields(decoded_with_value: DataFrame) -> DataFrame:
     keys = F.array_distinct(F.json_object_keys(F.get_json_object(utf8_text(F.col("value")), "$[0]")))
     considered = (candidates.select("topic", "partition", "offset", keys.alias("keys"))
                   .where(F.col("keys").isNotNull()).distinct())
-    fields = considered.select(F.explode("keys").alias("field"))
+    # A null entry per message counts the considered messages in the same pass.
+    fields = considered.select(F.explode(F.concat("keys", F.array(F.lit(None).cast("string")))).alias("field"))
     counts = fields.groupBy("field").agg(F.count(F.lit(1)).alias("messages"))
-    total = considered.count()
-    return counts.select("field", "messages", (F.col("messages") / F.lit(total)).cast("double").alias("share"))
+    # One row per member name: the window below spans a handful of rows.
+    total = F.max(F.when(F.col("field").isNull(), F.col("messages"))).over(Window.partitionBy())
+    return (counts.select("field", "messages", total.alias("_total"))
+            .where(F.col("field").isNotNull())
+            .select("field", "messages", (F.col("messages") / F.col("_total")).cast("double").alias("share")))
 
 
 def hourly_throughput(messages: DataFrame) -> DataFrame:
