@@ -66,7 +66,7 @@ def assert_same(spark_df, sql: str, data_dir: str, key: list[str], rel: float =
     g = {tuple(r[cols.index(k)] for k in key): r for r in rows_of(got, cols)}
     w = {tuple(r[cols.index(k)] for k in key): r for r in rows_of(want, cols)}
     assert len(g) == len(got), "duplicate keys in the Spark result"
-    assert len(w) == len(want), "duplicate keys in the reference result"
+    assert len(w) == len(want), "duplicate keys in the SQL result"
     missing = [k for k in w if k not in g][:5]
     extra = [k for k in g if k not in w][:5]
     assert not missing and not extra, f"missing {missing} extra {extra}"
