@@ -15,4 +15,15 @@ Subpackages:
 * ``plans``     -- named jobs that read a folder of tables and return a result.
 """
 
+import sys as _sys
+
+# Functions that run in Python workers (pandas scans, state updates) are
+# shipped by value, so executors need pandas and pyarrow but not this package.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
+
 __all__ = ["sources", "functions", "operators", "streaming", "plans"]
