@@ -3,7 +3,9 @@
 Two documents can only be similar if they share a shingle among the first few of each,
 under any order of all shingles. Candidates come from one order, rare shingles first; they
 must then share a first shingle under two further orders as well before their whole sets
-are compared. Documents with equal sets are one entry throughout.
+are compared. A parity sketch drops most other pairs where they are joined: every shingle
+that only one of two sets has changes one bit at most, so sketches never differ in more
+bits than the sets differ in shingles. Documents with equal sets are one entry throughout.
 
 The result is each document's component: similar pairs are linked, and links are followed.
 Large groups of near copies are therefore not compared pair by pair. In a first pass each
@@ -26,6 +28,8 @@ from .components import components
 from .fingerprints import let
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: 64-bit words of a parity sketch.
+SKETCH = [f"k{i}" for i in range(4)]
 #: Ids of rows to fetch that are sent to all tasks at most; more are joined by shuffle.
 BROADCAST_IDS = 4_000_000
 
@@ -75,16 +79,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     sets = sets.checkpoint()
     same = (sets.where("n > 0").groupBy("n", "h1", "h2")
             .agg(F.min("id").alias("rep"), F.any_value("lead").alias("lead"))).where("rep is not null")
-    tokens = same.select("rep", "n", F.col("lead.counted").alias("counted"),
-                         F.posexplode("lead.some").alias("place", "token"))
-    tokens = tokens.select("rep", "token", F.struct("n", "counted", "place").alias("of"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    buckets = _leading_rare(tokens.join(shared, "token"), percent).checkpoint()
-
-    links = _verified(_pairs_with_hub(buckets, percent), texts, words, percent).checkpoint()
+    tokens = same.select("rep", F.posexplode("lead.some").alias("place", "token"))
+    # A shingle's row of the counts is small next to its rows of documents: hash it, don't sort.
+    shared = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1").hint("shuffle_hash")
+    sizes = same.select("rep", "n", F.col("lead.counted").alias("counted"))
+    buckets = _leading_rare(tokens.join(shared, "token"), sizes, percent).checkpoint()
+    several = buckets.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").select("token")
+    buckets = buckets.join(several, "token")
+    known = _sketched(texts, buckets.select(F.col("rep").alias("id")).distinct(), words, percent).checkpoint()
+    buckets = buckets.join(known.select(F.col("id").alias("rep"), *SKETCH), "rep").checkpoint()
+
+    links = _verified(_pairs_with_hub(buckets, percent), known, percent).checkpoint()
     found = components(links)
-    rest = _verified(_pairs_across(buckets, found, percent), texts, words, percent)
-    found = components(links.union(rest)).checkpoint()
+    rest = _verified(_pairs_across(buckets, found, percent), known, percent).checkpoint()
+    if not rest.isEmpty():
+        found = components(links.union(rest))
 
     reps = same.select("n", "h1", "h2", "rep").join(
         found.select(F.col("id").alias("rep"), "component"), "rep", "left")
@@ -94,38 +103,55 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
                     F.coalesce("component", "id").alias("component_id")))
 
 
-def _leading_rare(tokens: DataFrame, percent: int) -> DataFrame:
+def _leading_rare(tokens: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """(token, rep, n, pos): the shared ones among each set's first shingles, rare ones first.
 
     ``tokens`` holds the shingles that several sets have. The others of a set come before
     them in this order: nothing is linked through them, but they take their places.
+    Shingles that were not counted come last, in order of their hashes.
     """
-    n = F.col("n")
-    entries = tokens.groupBy("rep", F.col("of.n").alias("n"), F.col("of.counted").alias("counted")).agg(
-        F.array_sort(F.collect_list(F.struct(
-            (F.col("of.place") >= F.col("of.counted")).alias("late"),
-            F.when(F.col("of.place") < F.col("of.counted"), F.col("df")).otherwise(0).alias("df"),
-            "token", F.col("of.place").alias("place")))).alias("all"))
+    entries = tokens.groupBy("rep").agg(F.collect_list(F.struct("df", "token", "place")).alias("all"))
+    entries = entries.join(sizes, "rep").withColumn("all", F.array_sort(F.transform("all", lambda x: F.struct(
+        (x["place"] >= F.col("counted")).alias("late"),
+        F.when(x["place"] < F.col("counted"), x["df"]).otherwise(0).alias("df"),
+        x["token"].alias("token"), x["place"].alias("place")))))
     early = F.size(F.filter("all", lambda x: ~x["late"]))
     ranked = entries.select("rep", "n", (F.col("counted") - early).alias("unshared"),
                             F.posexplode("all").alias("i", "x"))
     placed = ranked.select(
         F.col("x.token").alias("token"), "rep", "n",
         F.when(F.col("x.late"), F.col("x.place")).otherwise(F.col("unshared") + F.col("i")).alias("pos"))
-    return placed.where(F.col("pos") <= n - least_shared(n, percent))
+    return placed.where(F.col("pos") <= F.col("n") - least_shared(F.col("n"), percent))
+
+
+def _sketched(texts: DataFrame, ids: DataFrame, words: int, percent: int) -> DataFrame:
+    """Whole sets of some documents, their first shingles under two orders, and their sketches."""
+    ids = ids.checkpoint()
+    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    sets = texts.join(wanted, "id").select("id", shingles(F.col("text"), words).alias("s"))
+
+    def word(i: int) -> Column:
+        mine = F.filter("s", lambda x: F.shiftright(x, 6).bitwiseAND(F.lit(len(SKETCH) - 1)) == i)
+        return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(F.lit(63)).cast("int"))))
+
+    return sets.select("id", "s", *[leading(F.col("s"), F.size("s"), percent, seed).alias(f"first{seed}")
+                                    for seed in (1, 2)], *[word(i).alias(k) for i, k in enumerate(SKETCH)])
 
 
 def _possible(percent: int) -> Column:
-    """Whether sizes and places of a common shingle allow two sets a and b to be similar."""
+    """Whether sizes, places of a common shingle and sketches allow sets a and b to be similar."""
+    differing = sum((F.bit_count(F.col(f"a.{k}").bitwiseXOR(F.col(f"b.{k}"))) for k in SKETCH), F.lit(0))
     needed = F.ceil(percent * (F.col("a.n") + F.col("b.n")) / (100 + percent))
     return ((100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
-            & (F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos")) >= needed))
+            & (F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos")) >= needed)
+            & (differing <= F.col("a.n") + F.col("b.n") - 2 * needed))
 
 
 def _pairs_with_hub(buckets: DataFrame, percent: int) -> DataFrame:
     """Pair the sets of each shingle with the one that has it earliest."""
     hubs = buckets.groupBy("token").agg(
-        F.min(F.struct("pos", "rep", "n")).alias("hub"), F.count("*").alias("sets")).where("sets > 1")
+        F.min(F.struct("pos", "rep", "n", *SKETCH)).alias("hub"), F.count("*").alias("sets")).where("sets > 1")
     hubs = hubs.select("token", "hub.*")
     return (buckets.alias("b").join(hubs.alias("a"), "token")
             .where((F.col("a.rep") != F.col("b.rep")) & _possible(percent))
@@ -151,16 +177,10 @@ def _pairs_across(buckets: DataFrame, found: DataFrame, percent: int) -> DataFra
             .select(F.least("a.rep", "b.rep").alias("a"), F.greatest("a.rep", "b.rep").alias("b")).distinct())
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """The pairs that are similar: first by two more orders, then by their whole sets."""
-    pairs = pairs.checkpoint()
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = texts.join(wanted, "id").select("id", shingles(F.col("text"), words).alias("s"))
-    sets = sets.select("id", "s", *[leading(F.col("s"), F.size("s"), percent, seed).alias(f"first{seed}")
-                                    for seed in (1, 2)]).checkpoint()
-    one = sets.select(*[F.col(c).alias(f"a_{c}") for c in sets.columns])
-    other = sets.select(*[F.col(c).alias(f"b_{c}") for c in sets.columns])
+    one = known.select(*[F.col(c).alias(f"a_{c}") for c in ("id", "s", "first1", "first2")])
+    other = known.select(*[F.col(c).alias(f"b_{c}") for c in ("id", "s", "first1", "first2")])
     both = F.size(F.array_intersect("a_s", "b_s"))
     return (pairs.join(one, F.col("a") == F.col("a_id")).join(other, F.col("b") == F.col("b_id"))
             .where(F.arrays_overlap("a_first1", "b_first1") & F.arrays_overlap("a_first2", "b_first2"))
