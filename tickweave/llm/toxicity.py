@@ -106,7 +106,7 @@ class ToxicityModel:
     def read(self, texts: pa.Array):
         """Scores, and per text the code-point spans of tokens more likely toxic than not."""
         data, offsets, starts, ends, hashed = tokens(texts)
-        toxic, _ = self.marginals(hashed, first_tokens(starts, offsets))
+        toxic, _ = self.marginals(hashed, first_tokens(np.searchsorted(starts, offsets)))
         expected = sums_by_document(toxic, starts, offsets)
         points = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
         hit = np.flatnonzero(toxic > 0.5)
@@ -121,10 +121,10 @@ class ToxicityModel:
 
 def token_labels(hashed: np.ndarray, document: np.ndarray, toxic_document: np.ndarray) -> np.ndarray:
     """Label tokens of toxic documents by features that occur almost only in such documents."""
-    pairs = np.unique(hashed.astype(np.int64) + document[:, None] * BUCKETS)
-    bad = toxic_document[pairs // BUCKETS]
-    within = np.bincount(pairs[bad] % BUCKETS, minlength=BUCKETS)
-    clean = np.bincount(pairs[~bad] % BUCKETS, minlength=BUCKETS)
+    within, clean = np.zeros(BUCKETS, np.int32), np.zeros(BUCKETS, np.int32)
+    ends = np.searchsorted(document, np.arange(len(toxic_document) + 1))
+    for bad, a, b in zip(toxic_document, ends[:-1], ends[1:]):
+        (within if bad else clean)[np.unique(hashed[a:b])] += 1
     explains = np.where((within >= LEAST_DOCUMENTS) & (clean <= CLEAN_SHARE * within), within, 0)
     own = explains[hashed].max(1)
     best = np.zeros(len(toxic_document), own.dtype)
@@ -132,38 +132,50 @@ def token_labels(hashed: np.ndarray, document: np.ndarray, toxic_document: np.nd
     return toxic_document[document] & (own > 0) & (own >= BEST_SHARE * best[document])
 
 
-def train(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
-    """Fit the field on three quarters of the labelled texts and the document score on the rest."""
-    split = len(labels) * 3 // 4
-    model = train_field(texts.slice(0, split), labels[:split])
-    held, known = (texts.slice(split), labels[split:]) if labels[split:].any() else (texts, labels)
-    _, offsets, starts, _, hashed = tokens(held)
-    if len(starts) and known.any() and model.weights.any():
-        chance, _ = model.marginals(hashed, first_tokens(starts, offsets))
-        x = np.log(sums_by_document(chance, starts, offsets) + 0.01)
-        model.slope, model.shift = logistic_line(x, known)
-    return model
+def document_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of all tokens, and where each document's tokens end, a few texts at a time."""
+    hashed, cuts = [np.zeros((0, 1 + len(PREFIXES)), np.int32)], [np.zeros(1, np.int64)]
+    for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+        _, offsets, starts, _, found = tokens(part.column("text"))
+        hashed.append(found)
+        cuts.append(cuts[-1][-1] + np.searchsorted(starts, offsets[1:]))
+    return np.concatenate(hashed), np.concatenate(cuts)
 
 
-def first_tokens(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Mark each document's first token."""
-    first = np.zeros(len(starts), bool)
-    cuts = np.searchsorted(starts, offsets)
+def first_tokens(cuts: np.ndarray) -> np.ndarray:
+    """Mark each document's first token, given where documents begin and end among all tokens."""
+    first = np.zeros(cuts[-1], bool)
     first[cuts[:-1][cuts[:-1] < cuts[1:]]] = True
     return first
 
 
-def train_field(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
+def train(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
+    """Fit the field on three quarters of the labelled texts and the document score on the rest."""
+    hashed, cuts = document_features(texts)
+    split = len(labels) * 3 // 4
+    model = train_field(hashed[: cuts[split]], cuts[: split + 1], labels[:split])
+    if not labels[split:].any():
+        split = 0
+    if model.weights.any():
+        expected = np.zeros(len(labels))
+        for d in range(split, len(labels), BATCH_DOCS):
+            own = cuts[d: d + BATCH_DOCS + 1]
+            chance, _ = model.marginals(hashed[own[0]: own[-1]], first_tokens(own - own[0]))
+            total = np.concatenate(([0.0], np.cumsum(chance)))
+            expected[d: d + len(own) - 1] = np.diff(total[own - own[0]])
+        model.slope, model.shift = logistic_line(np.log(expected[split:] + 0.01), labels[split:])
+    return model
+
+
+def train_field(hashed: np.ndarray, cuts: np.ndarray, labels: np.ndarray) -> ToxicityModel:
     """Fit emission and transition weights by gradient steps on batches of documents."""
     model = ToxicityModel(np.zeros(BUCKETS), np.zeros((2, 2)), 1.0, -3.0)
-    _, offsets, starts, _, hashed = tokens(texts)
-    if not len(starts) or not labels.any():
+    if not len(hashed) or not labels.any():
         return model
-    document = np.searchsorted(offsets, starts, "right") - 1
+    document = np.repeat(np.arange(len(labels)), np.diff(cuts))
     toxic = token_labels(hashed, document, labels.astype(bool))
     model.weights[:] = np.log(max(toxic.mean(), 1e-6)) / hashed.shape[1]
-    cuts = np.searchsorted(starts, offsets)
-    first = first_tokens(starts, offsets)
+    first = first_tokens(cuts)
     seen, seen_moves = np.full(BUCKETS, 1e-8), np.full((2, 2), 1e-8)
     for _ in range(EPOCHS):
         for d in range(0, len(labels), BATCH_DOCS):
