@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import sys
 import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ import pyarrow as pa
 
 from .textarrays import text_slices
 
+#: Pattern that cuts texts into words before the merges.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words a worker keeps with their ids before it starts its cache anew.
 CACHE_WORDS = 1_000_000
 
@@ -93,22 +96,26 @@ def word_starts(points: np.ndarray, classes: np.ndarray, document_start: np.ndar
 class Encoder:
     """Encodes Arrow string arrays with one vocabulary; made once per worker and content."""
 
-    _made: dict[int, "Encoder"] = {}
+    _made: dict[tuple, "Encoder"] = {}
 
     def __init__(self, content: bytes):
         self.ranks = parse_ranks(content)
         self.classes = character_classes()
-        self.words: dict[bytes, list[int]] = {}
+        self._forget()
         self.pieces = pa.array([t for t, _ in sorted(self.ranks.items(), key=lambda x: x[1])], pa.binary())
 
     @classmethod
     def of(cls, content: bytes) -> "Encoder":
-        key = hash(content)
+        key = (cls, hash(content))
         if key not in cls._made:
-            cls._made.clear()
             cls._made[key] = cls(content)
         return cls._made[key]
 
+    def _forget(self) -> None:
+        """Start the cache anew: each word's number, and all words' ids end to end."""
+        self.numbers: dict[bytes, int] = {}
+        self.ids, self.ends = array("i"), array("q", [0])
+
     def merged(self, word: bytes) -> list[int]:
         """Fold the ranked merges over one word's bytes: the lowest rank first, leftmost on ties."""
         ranks = self.ranks
@@ -173,20 +180,16 @@ class Encoder:
             pa.large_binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         coded = flat.dictionary_encode()
         distinct, index = coded.dictionary.to_pylist(), np.asarray(coded.indices)
-        if len(self.words) > CACHE_WORDS:
-            self.words.clear()
-        known = self.words
-        ids = []
-        for word in distinct:
-            found = known.get(word)
-            if found is None:
-                found = self.merged(word)
-                if len(word) <= 64:
-                    known[word] = found
-            ids.append(found)
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        vocabulary = np.fromiter((i for x in ids for i in x), np.int32, int(counts.sum()))
-        begin = np.cumsum(counts) - counts
+        if len(self.numbers) > CACHE_WORDS or len(self.ids) > 20 * CACHE_WORDS:
+            self._forget()
+        known = np.array([self.numbers.get(word, -1) for word in distinct], np.int64)
+        for new in np.flatnonzero(known < 0).tolist():
+            self.ids.extend(self.merged(distinct[new]))
+            self.ends.append(len(self.ids))
+            known[new] = self.numbers[distinct[new]] = len(self.numbers)
+        vocabulary, limits = np.frombuffer(self.ids, np.int32), np.frombuffer(self.ends, np.int64)
+        begin = limits[known]
+        counts = limits[known + 1] - begin
         each = counts[index]
         done = np.cumsum(each)
         take = np.repeat(begin[index] - (done - each), each) + np.arange(done[-1])

@@ -13,8 +13,8 @@ shingle's documents meet one of them, the one nearest to the group's common text
 second pass only documents that are still in different components meet.
 
 Null or blank texts have no shingles and are linked with nothing. Texts shorter than one
-shingle count as one shingle of all their words. Null ids link like any other document
-but are never named as a component while a real id is there. Shingles are compared by
+shingle count as one shingle of all their words. Documents without an id only join the
+component of one with equal shingles. Shingles are compared by
 64-bit hashes.
 """
 
@@ -44,7 +44,7 @@ def shingles(text: Column, words: int) -> Column:
 
     plain = F.translate(F.coalesce(text.cast("string"), F.lit("")), UPPER, LOWER)
     parts = F.split(plain, r"[\x20\x09-\x0D]+")
-    return F.array_sort(F.array_distinct(let(F.array_remove(parts, ""), grams)))
+    return F.sort_array(F.array_distinct(let(F.array_remove(parts, ""), grams)))
 
 
 def least_shared(size: Column, percent: int) -> Column:
@@ -54,7 +54,7 @@ def least_shared(size: Column, percent: int) -> Column:
 
 def leading(sets: Column, size: Column, percent: int, seed: int) -> Column:
     """The first shingles of a set under the order that hashing with ``seed`` gives."""
-    ordered = F.array_sort(F.transform(sets, lambda x: F.xxhash64(F.lit(seed), x)))
+    ordered = F.sort_array(F.transform(sets, lambda x: F.xxhash64(F.lit(seed), x)))
     return F.slice(ordered, F.lit(1), size - least_shared(size, percent) + 1)
 
 
@@ -67,8 +67,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     """
     work_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    # Hashes below ``bound`` are counted over all documents: twice as many as lead a set.
-    share = min(1.0, 2 * (1 - percent / 100) + 0.02)
+    # Hashes below ``bound`` are counted over all documents: half as many again as lead a set.
+    share = min(1.0, 1.5 * (1 - percent / 100) + 0.02)
     bound = int(-(1 << 63) + share * (1 << 64)) if share < 1 else (1 << 63) - 1
     sets = texts.select("id", shingles(F.col("text"), words).alias("s")).select(
         "id", F.size("s").alias("n"), F.xxhash64("s").alias("h1"),
@@ -77,12 +77,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
             low.alias("counted"), F.slice("s", F.lit(1), F.greatest(
                 low, F.size("s") - least_shared(F.size("s"), percent) + 1)).alias("some"))).alias("lead"))
     sets = sets.checkpoint()
-    same = (sets.where("n > 0").groupBy("n", "h1", "h2")
-            .agg(F.min("id").alias("rep"), F.any_value("lead").alias("lead"))).where("rep is not null")
-    tokens = same.select("rep", F.posexplode("lead.some").alias("place", "token"))
+    named = sets.where("n > 0 and id is not null").select("id", "n", "h1", "h2")
+    same = named.groupBy("n", "h1", "h2").agg(F.min("id").alias("rep"), F.count("*").alias("ids"))
+    copies = (named.join(same.where("ids > 1"), ["n", "h1", "h2"]).where("id != rep").select("id").distinct()
+              .checkpoint())
+    few = copies.count() <= BROADCAST_IDS
+    firsts = (sets.where("n > 0 and id is not null").join(F.broadcast(copies) if few else copies, "id", "left_anti")
+              .select(F.col("id").alias("rep"), "n", "lead"))
+    tokens = firsts.select("rep", F.posexplode("lead.some").alias("place", "token"))
     # A shingle's row of the counts is small next to its rows of documents: hash it, don't sort.
     shared = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1").hint("shuffle_hash")
-    sizes = same.select("rep", "n", F.col("lead.counted").alias("counted"))
+    sizes = firsts.select("rep", "n", F.col("lead.counted").alias("counted"))
     buckets = _leading_rare(tokens.join(shared, "token"), sizes, percent).checkpoint()
     several = buckets.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").select("token")
     buckets = buckets.join(several, "token")
@@ -111,7 +116,7 @@ def _leading_rare(tokens: DataFrame, sizes: DataFrame, percent: int) -> DataFram
     Shingles that were not counted come last, in order of their hashes.
     """
     entries = tokens.groupBy("rep").agg(F.collect_list(F.struct("df", "token", "place")).alias("all"))
-    entries = entries.join(sizes, "rep").withColumn("all", F.array_sort(F.transform("all", lambda x: F.struct(
+    entries = entries.join(sizes, "rep").withColumn("all", F.sort_array(F.transform("all", lambda x: F.struct(
         (x["place"] >= F.col("counted")).alias("late"),
         F.when(x["place"] < F.col("counted"), x["df"]).otherwise(0).alias("df"),
         x["token"].alias("token"), x["place"].alias("place")))))

@@ -17,16 +17,28 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import work_root
-from .bpe import Encoder
+from .bpe import SPLIT, Encoder
 from .textarrays import text_slices
 
 CLOSING_ID = 0
 
 
+class LibraryEncoder(Encoder):
+    """Cuts and counts words like its parent, and leaves new words' merges to tiktoken."""
+
+    def __init__(self, content: bytes):
+        super().__init__(content)
+        self.library = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
+
+    def merged(self, word: bytes) -> list[int]:
+        return self.library.encode_ordinary(word.decode())
+
+
 def token_pieces(docs: DataFrame, ranks: bytes, capacity: int, id_col: str = "doc_id",
                  text_col: str = "text", with_ids: bool = True) -> DataFrame:
     """Cut every document's ids into pieces of at most ``capacity``.
@@ -39,7 +51,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int, id_col: str = "do
     columns = ["id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
 
     def pieces(batches):
-        encoder = Encoder.of(content.value)
+        encoder = LibraryEncoder.of(content.value)
         for batch in batches:
             for part in text_slices(batch, "text"):
                 ids, offsets = encoder.encode(part.column("text"))
