@@ -120,9 +120,10 @@ def _leading_rare(tokens: DataFrame, sizes: DataFrame, percent: int) -> DataFram
         (x["place"] >= F.col("counted")).alias("late"),
         F.when(x["place"] < F.col("counted"), x["df"]).otherwise(0).alias("df"),
         x["token"].alias("token"), x["place"].alias("place")))))
+    # Taken before the arrays are exploded; beside explode() it would be evaluated for every element.
     early = F.size(F.filter("all", lambda x: ~x["late"]))
-    ranked = entries.select("rep", "n", (F.col("counted") - early).alias("unshared"),
-                            F.posexplode("all").alias("i", "x"))
+    entries = entries.select("rep", "n", "all", (F.col("counted") - early).alias("unshared"))
+    ranked = entries.select("rep", "n", "unshared", F.posexplode("all").alias("i", "x"))
     placed = ranked.select(
         F.col("x.token").alias("token"), "rep", "n",
         F.when(F.col("x.late"), F.col("x.place")).otherwise(F.col("unshared") + F.col("i")).alias("pos"))

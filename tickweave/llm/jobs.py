@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..session import run_folder, work_root
 from . import (archives, binary_search, bpe, jaccard_join, packing, personal_data, quality, shards,
                toxicity)
-from .labelled import labelled_sample
+from .labelled import fitted, labelled_sample
 
 
 #: Scores from which a document counts as toxic, or as good.
@@ -94,7 +94,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Learn toxicity from two thirds of the labelled rows; the rest can measure it."""
     sample = labelled_sample(docs, labels.where(_fold(3) != 1), "toxic", toxicity.MAX_TRAINING_DOCS)
-    return toxicity.train(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    return toxicity.ToxicityModel(**fitted(sample, toxicity.train))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """Learn quality from four fifths of the labelled rows; the rest can measure it."""
     sample = labelled_sample(docs, labels.where(_fold(5) != 0), "quality", quality.MAX_TRAINING_DOCS)
-    return quality.train(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    return quality.QualityModel(**fitted(sample, quality.train))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
