@@ -42,6 +42,9 @@ DECIMAL_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # JSON text that opens an array (standard JSON whitespace allowed first).
 ARRAY_START = r"^[ \t\r\n]*\["
 
+# A price of ten digits or more written as a JSON number.
+BARE_PRICE = r'"LastTradePrice"\s*:\s*-?[0-9.]{10}'
+
 PRICE_TYPE = "decimal(18,6)"
 SUM_TYPE = "decimal(28,6)"
 
@@ -69,9 +72,12 @@ def decode_quotes(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     first = text.select(
         *keep,
         F.col("_text").rlike(ARRAY_START).alias("_is_array"),
+        F.when(F.col("_text").rlike(BARE_PRICE), F.try_variant_get(
+            F.try_parse_json("_text"), "$[0].LastTradePrice", "string")).alias("_number"),
         F.explode_outer(F.slice(F.from_json("_text", QUOTE_PAYLOAD_SCHEMA, STRICT_JSON_OPTIONS), 1, 1))
         .alias("_q"))
-    price_text = F.trim(F.col("_q.LastTradePrice"))
+    # Unquoted numbers pass through a double in from_json; the exact digits come from the variant.
+    price_text = F.trim(F.coalesce("_number", F.col("_q.LastTradePrice")))
     staged = first.select(
         *keep, "_is_array", "_q",
         F.when(price_text.rlike(DECIMAL_NUMERAL), price_text.try_cast(PRICE_TYPE)).alias("_num"))

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ..functions.quotes import utf8_text
+from ..functions.quotes import ARRAY_START, utf8_text
 from ..functions.text import canonical_symbol
 from ..functions.timeparts import floor_to, millis_between
 from .sequences import add_running_max
 
 
 def fingerprint(*cols) -> list[Column]:
-    """Two independent 64-bit hashes of the given columns (null-aware)."""
+    """Two independent 64-bit hashes of the given columns; nulls are skipped."""
     return [F.xxhash64(*cols), F.xxhash64(F.lit("tickweave"), *cols)]
 
 
@@ -45,7 +45,7 @@ def repeated_messages(messages: DataFrame, content: list[str]) -> DataFrame:
 def exact_copies(messages: DataFrame) -> DataFrame:
     """Offsets stored more than once, and whether all their rows are identical."""
     cols = ["key", "value", "timestamp", "timestampType"]
-    h1, h2 = fingerprint(*cols)
+    h1, h2 = fingerprint(*cols, *[F.isnull(c) for c in cols])
     agg = (messages.groupBy("topic", "partition", "offset")
            .agg(F.count(F.lit(1)).alias("stored"),
                 F.min(h1).alias("_a1"), F.max(h1).alias("_b1"),
@@ -93,12 +93,14 @@ def payload_fields(decoded_with_value: DataFrame) -> DataFrame:
     """Members seen in element 0 of well-formed payloads, with message counts and share.
 
     ``decoded_with_value`` holds decoded messages with ``value`` and
-    ``reject_reason`` (stored copies allowed); messages not rejected as
-    ``bad_payload`` whose element 0 can be read member by member count.
+    ``reject_reason`` (stored copies allowed). A message counts when its payload
+    is a JSON array with an object at element 0, whatever follows it there.
     Copies are dropped once each message is reduced to its member list.
     """
+    text = utf8_text(F.col("value"))
+    array = text.rlike(ARRAY_START) & F.try_parse_json(text).isNotNull()
     candidates = decoded_with_value.where(
-        F.col("reject_reason").isNull() | (F.col("reject_reason") != "bad_payload"))
+        F.col("reject_reason").isNull() | (F.col("reject_reason") != "bad_payload") | array)
     keys = F.array_distinct(F.json_object_keys(F.get_json_object(utf8_text(F.col("value")), "$[0]")))
     considered = (candidates.select("topic", "partition", "offset", keys.alias("keys"))
                   .where(F.col("keys").isNotNull()).distinct())

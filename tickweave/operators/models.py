@@ -32,7 +32,7 @@ def daily_log_returns(valid: DataFrame) -> DataFrame:
     closes = daily_closes(valid)
     w = Window.partitionBy("symbol").orderBy("day")
     prev = F.lag("close").over(w)
-    return (closes.select("symbol", "day", F.ln(F.col("close").cast("double") / prev.cast("double")).alias("r"))
+    return (closes.select("symbol", "day", F.ln(F.try_divide(F.col("close").cast("double"), prev.cast("double"))).alias("r"))
             .where(F.col("r").isNotNull()))
 
 
@@ -40,8 +40,8 @@ def return_clusters(valid: DataFrame, k: int = 6, min_days: int = 5, seed: int =
     """K-means clusters of symbols by their standardized daily return profile.
 
     Each symbol's feature vector holds its log return on every day of the
-    period (0 where it has none); symbols with fewer than ``min_days``
-    returns are left out. The day list is one entry per calendar day.
+    period (0 where it has none). Symbols with fewer than ``min_days`` returns
+    get a null cluster. The day list is one entry per calendar day.
     """
     work_root(valid.sparkSession)
     # Landed once: the day list, the counts and the pivot all read it.
@@ -53,15 +53,20 @@ def return_clusters(valid: DataFrame, k: int = 6, min_days: int = 5, seed: int =
     wide = (rets.join(eligible.select("symbol"), "symbol", "left_semi")
             .groupBy("symbol").pivot("day", days).agg(F.first("r")).na.fill(0.0))
     cols = [c for c in wide.columns if c != "symbol"]
-    if not cols:
-        return eligible.select("symbol", F.lit(0).alias("cluster"), "returns", "mean_return", "volatility").limit(0)
+    named = valid.where(F.col("symbol").isNotNull()).select("symbol").distinct()
+    every = (named.join(counts, "symbol", "left")
+             .select("symbol", F.coalesce("returns", F.lit(0)).alias("returns"), "mean_return", "volatility"))
+    result = ["symbol", "cluster", "returns", "mean_return", "volatility"]
+    if not cols or eligible.limit(2).count() < 2:  # nothing to tell apart
+        one = F.when(F.col("returns") >= min_days, 0).cast("int")
+        return every.withColumn("cluster", one).select(*result)
     vec = VectorAssembler(inputCols=cols, outputCol="raw").transform(wide)
     scaled = (StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
               .fit(vec).transform(vec).select("symbol", "features").checkpoint())
     n = scaled.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
+    model = KMeans(k=max(2, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
     assigned = model.transform(scaled).select("symbol", F.col("cluster").cast("int"))
-    return assigned.join(eligible, "symbol").select("symbol", "cluster", "returns", "mean_return", "volatility")
+    return every.join(assigned, "symbol", "left").select(*result)
 
 
 def minute_features(valid: DataFrame, lags: int = 5) -> DataFrame:
@@ -76,7 +81,7 @@ def minute_features(valid: DataFrame, lags: int = 5) -> DataFrame:
     staged = bars.select("symbol", "day", "minute", close.alias("c"),
                          F.lead(close).over(w).alias("next_c"),
                          *[F.lag(close, i).over(w).alias(f"c_{i}") for i in range(1, lags + 1)])
-    feats = [F.ln((F.col("c") if i == 1 else F.col(f"c_{i - 1}")) / F.col(f"c_{i}")).alias(f"r_{i}")
+    feats = [F.ln(F.try_divide(F.col("c") if i == 1 else F.col(f"c_{i - 1}"), F.col(f"c_{i}"))).alias(f"r_{i}")
              for i in range(1, lags + 1)]
     out = staged.select("symbol", "day", "minute", *feats,
                         F.when(F.col("next_c").isNotNull(), (F.col("next_c") > F.col("c")).cast("double")).alias("label"))

@@ -13,9 +13,10 @@ def approx_distinct(rows: DataFrame, by: list, item: str, lg_nom_entries: int =
 
     A theta sketch is exact until it holds ``2^lg_nom_entries`` values and
     keeps a fixed size after; sketches merge map-side, so memory per group
-    never grows with the number of rows.
+    never grows with the number of rows. Sketches skip empty text, so every
+    value gets a letter in front.
     """
-    return (rows.groupBy(*by).agg(F.theta_sketch_agg(item, lg_nom_entries).alias("_sk"))
+    return (rows.groupBy(*by).agg(F.theta_sketch_agg(F.concat(F.lit("="), F.col(item).cast("string")), lg_nom_entries).alias("_sk"))
             .select(*by, F.theta_sketch_estimate("_sk").cast("long").alias("approx_" + item)))
 
 

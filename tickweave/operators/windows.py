@@ -138,4 +138,4 @@ def implied_fx(spots: DataFrame, base: str = "USD", unit_seconds: int = 3600) ->
     cur = means.where(F.col("currency") != base).select("hour", "currency", F.col("avg").alias("cur_avg"))
     return (cur.join(usd, "hour")
             .select("hour", "currency", "usd_avg", "cur_avg",
-                    (F.col("usd_avg") / F.col("cur_avg")).alias("usd_per_unit")))
+                    F.try_divide("usd_avg", "cur_avg").alias("usd_per_unit")))

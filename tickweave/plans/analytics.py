@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ..functions.quotes import VALID_QUOTES_SQL
+from ..functions.quotes import VALID_QUOTES_SQL, decode_quotes
 from ..functions.spot import USD_SPOTS_SQL
 from ..functions.timeparts import floor_to, millis_between, utc_day
 from ..operators import messages as M
@@ -62,7 +62,7 @@ def symbol_daily_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bars = W.symbol_minute_bars(_valid_symbols(spark, data_dir)).withColumn("day", utc_day("minute"))
     w = Window.partitionBy("symbol", "day").orderBy("minute")
-    logret = F.ln(F.col("close").cast("double") / F.lag("close").over(w).cast("double"))
+    logret = F.ln(F.try_divide(F.col("close").cast("double"), F.lag("close").over(w).cast("double")))
     rets = bars.select("symbol", "day", logret.alias("r"))
     return (rets.groupBy("symbol", "day")
             .agg(F.count(F.lit(1)).alias("bars"), F.count("r").alias("returns"),
@@ -104,7 +104,7 @@ def quote_price_in_btc(spark: SparkSession, data_dir: str) -> DataFrame:
         "timestamp", "partition", "offset", F.col("amount").alias("spot_amount"))
     joined = asof_lookup(quotes, spots, ["spot_amount"])
     return joined.select("topic", "partition", "offset", "symbol", "timestamp", "price", "spot_amount",
-                         (F.col("price") / F.col("spot_amount")).cast("double").alias("btc_price"))
+                         F.try_divide(F.col("price"), F.col("spot_amount")).cast("double").alias("btc_price"))
 
 
 def ewma_price_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def return_correlation_top20(spark: SparkSession, data_dir: str, top: int = 20,
     prev = bars.select("symbol", (F.col("minute") + F.expr("INTERVAL 1 MINUTE")).alias("minute"),
                        F.col("close").alias("prev_close"))
     rets = (bars.join(prev, ["symbol", "minute"])
-            .select("symbol", "minute", F.ln(F.col("close").cast("double") / F.col("prev_close").cast("double")).alias("r")))
+            .select("symbol", "minute", F.ln(F.try_divide(F.col("close").cast("double"), F.col("prev_close").cast("double"))).alias("r")))
     a = rets.select(F.col("symbol").alias("symbol_a"), "minute", F.col("r").alias("ra"))
     b = rets.select(F.col("symbol").alias("symbol_b"), "minute", F.col("r").alias("rb"))
     pairs = a.join(b, "minute").where(F.col("symbol_a") < F.col("symbol_b"))
@@ -166,9 +166,14 @@ def approx_heavy_symbols_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_price_snapshot_1m(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest known price of every symbol at each one-minute tick, carried forward."""
+    """Latest known price of every symbol at each one-minute tick, carried forward.
+
+    The series end with the last valid message, whether or not it names a symbol.
+    """
+    decoded = decode_quotes(read_table(spark, data_dir, "quote_topic"))
+    last = decoded.where(F.col("reject_reason").isNull()).agg(F.unix_micros(F.max("timestamp"))).first()[0]
     prices = _valid_symbols(spark, data_dir).select("symbol", "timestamp", "partition", "offset", "price")
-    return fixed_cadence_snapshot(prices, by=["symbol"], every_seconds=60)
+    return fixed_cadence_snapshot(prices, by=["symbol"], every_seconds=60, until=last)
 
 
 def closing_price_daily(spark: SparkSession, data_dir: str, close_hour_utc: int = 21) -> DataFrame:
@@ -260,7 +265,8 @@ FROM q ASOF LEFT JOIN s ON q."timestamp" >= s.sts
 PRICE_SNAPSHOT_1M_SQL = f"""
 WITH q AS (SELECT symbol, price, "timestamp", epoch_us("timestamp") AS us, "partition", "offset"
            FROM ({_SYMBOL_QUOTES_SQL}) v),
-lim AS (SELECT (max(us) + 59999999) // 60000000 * 60000000 AS until FROM q),
+lim AS (SELECT (max(epoch_us("timestamp")) + 59999999) // 60000000 * 60000000 AS until
+        FROM ({VALID_QUOTES_SQL}) v),
 firsts AS (SELECT symbol, (min(us) + 59999999) // 60000000 * 60000000 AS t0 FROM q GROUP BY symbol),
 ticks AS (SELECT symbol, make_timestamp(t) AS tick FROM firsts, lim, range(t0, until + 1, 60000000) r(t))
 SELECT t.symbol, t.tick, q.price, q."timestamp" AS as_of

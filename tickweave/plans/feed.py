@@ -78,7 +78,7 @@ def unwatched_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_time_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each quote's last trade time lags its message time, per day."""
     valid = M.valid_quotes(read_table(spark, data_dir, "quote_topic"))
-    pattern = r"^(1[0-2]|[1-9]):([0-5][0-9])(AM|PM)$"
+    pattern = r"^(1[0-2]|[1-9]):([0-5][0-9])(AM|PM)\z"
     tt = F.col("trade_time")
     ok = F.coalesce(tt.rlike(pattern), F.lit(False))
     hour12 = F.regexp_extract(tt, pattern, 1).cast("int")

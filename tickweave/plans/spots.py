@@ -70,7 +70,7 @@ def spot_key_clock_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic", "partition", "offset", F.try_validate_utf8(F.col("key").cast("string")).alias("key_time"),
         clock_s.alias("_clock_s")).distinct()
     staged = staged.withColumn("clock", clock_text(F.col("_clock_s")))
-    valid = F.col("key_time").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    valid = F.col("key_time").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
     key_s = (F.substring("key_time", 1, 2).cast("int") * 3600 + F.substring("key_time", 4, 2).cast("int") * 60
              + F.substring("key_time", 7, 2).cast("int"))
     diff = F.pmod(F.col("_clock_s") - key_s + 43200, F.lit(86400)) - 43200

@@ -7,20 +7,25 @@ broker options to ``topic_scan`` to run the same jobs against a broker.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_folder
 from ..sources.topics import read_table, table_path, topic_scan
 from ..streaming import jobs as J
-from ..streaming.sinks import DEFAULT_TIMEOUT_S, run_available, run_processing_time
+from ..streaming.sinks import run_available, run_processing_time
+
+
+# Stored messages read into one micro-batch at most.
+BATCH = {"maxBytesPerTrigger": "16g"}
 
 
 def _quote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic_scan(spark, table_path(data_dir, "quote_topic"), streaming=True)
+    return topic_scan(spark, table_path(data_dir, "quote_topic"), streaming=True, options=BATCH)
 
 
 def _spot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic_scan(spark, table_path(data_dir, "spot_topic"), streaming=True)
+    return topic_scan(spark, table_path(data_dir, "spot_topic"), streaming=True, options=BATCH)
 
 
 def quote_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +86,10 @@ def quote_topic_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     started = [w.trigger(availableNow=True).start() for w in queries]
     errors = []
     for q in started:
-        q.awaitTermination(DEFAULT_TIMEOUT_S)
-        if q.isActive:
-            q.stop()
-            errors.append("timeout")
-        elif q.exception() is not None:
-            errors.append(str(q.exception()))
+        try:
+            q.awaitTermination()
+        except StreamingQueryException as err:  # the other sinks still run to their end
+            errors.append(str(err))
     if errors:
         raise RuntimeError("; ".join(errors))
     return J.read_quarantine(spark, f"{root}/quarantine")

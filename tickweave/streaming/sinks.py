@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Longest wait for a stream to drain what is available, in seconds.
-DEFAULT_TIMEOUT_S = 900
-
 
 def batch_folder(root: str, batch_id: int) -> str:
     """Folder of one micro-batch inside a sink."""
@@ -36,11 +33,14 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
         raise
 
 
-def run_available(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Run a stream over everything available now, then stop; fail on error or timeout."""
+def run_available(writer: DataStreamWriter, timeout_s: int | None = None) -> StreamingQuery:
+    """Run a stream over everything available now, however long it takes; fail on error.
+
+    With ``timeout_s`` the stream is stopped, as an error, after so many seconds.
+    """
     query = writer.trigger(availableNow=True).start()
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError(f"stream did not drain within {timeout_s} s")
     if query.exception() is not None:
@@ -48,8 +48,7 @@ def run_available(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S)
     return query
 
 
-def run_processing_time(writer: DataStreamWriter, interval: str,
-                        timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+def run_processing_time(writer: DataStreamWriter, interval: str) -> StreamingQuery:
     """Run a processing-time stream until all available input is processed, then stop."""
     query = writer.trigger(processingTime=interval).start()
     try:
