@@ -87,8 +87,6 @@ def test_payload_fields_match_python_json(spark, data_dir):
             continue
         if not isinstance(doc, list) or not doc or not isinstance(doc[0], dict):
             continue
-        if any(not isinstance(e, dict) and e is not None for e in doc):
-            continue
         considered += 1
         for k in set(doc[0]):
             seen[k] = seen.get(k, 0) + 1
@@ -189,10 +187,11 @@ def test_forecast_beats_nothing_worse_than_mean(spark, data_dir):
     assert err <= 2 * flat
 
 
-def test_clusters_assign_every_eligible_symbol(spark, data_dir):
+def test_clusters_cover_every_symbol(spark, data_dir):
     out = models.symbol_return_clusters(spark, data_dir).toPandas()
     assert len(out) > 0 and out["symbol"].is_unique
-    assert (out["returns"] >= 5).all() and out["cluster"].between(0, 5).all()
+    enough = out["returns"] >= 5
+    assert out["cluster"][enough].between(0, 5).all() and out["cluster"][~enough].isna().all()
 
 
 def test_anomaly_scores_are_z_scores(spark, data_dir):

@@ -17,7 +17,7 @@ from ..streaming.sinks import run_available, run_processing_time
 
 
 # Stored messages read into one micro-batch at most.
-BATCH = {"maxBytesPerTrigger": "16g"}
+BATCH = {"maxBytesPerTrigger": str(16 << 30)}
 
 
 def _quote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
