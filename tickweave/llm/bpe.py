@@ -25,7 +25,7 @@ from .textarrays import text_slices
 #: Pattern that cuts texts into words before the merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words a worker keeps with their ids before it starts its cache anew.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 500_000
 
 LETTER, NUMBER, OTHER, SPACE = 1, 2, 3, 4
 #: Code points with the Unicode property White_Space.
