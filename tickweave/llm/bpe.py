@@ -24,8 +24,6 @@ from .textarrays import text_slices
 
 #: Pattern that cuts texts into words before the merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words a worker keeps with their ids before it starts its cache anew.
-CACHE_WORDS = 500_000
 
 LETTER, NUMBER, OTHER, SPACE = 1, 2, 3, 4
 #: Code points with the Unicode property White_Space.
@@ -97,6 +95,8 @@ class Encoder:
     """Encodes Arrow string arrays with one vocabulary; made once per worker and content."""
 
     _made: dict[tuple, "Encoder"] = {}
+    #: Words a worker keeps with their ids before it starts its cache anew.
+    cache_words = 500_000
 
     def __init__(self, content: bytes):
         self.ranks = parse_ranks(content)
@@ -180,7 +180,7 @@ class Encoder:
             pa.large_binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         coded = flat.dictionary_encode()
         distinct, index = coded.dictionary.to_pylist(), np.asarray(coded.indices)
-        if len(self.numbers) > CACHE_WORDS or len(self.ids) > 20 * CACHE_WORDS:
+        if len(self.numbers) > self.cache_words or len(self.ids) > 20 * self.cache_words:
             self._forget()
         known = np.array([self.numbers.get(word, -1) for word in distinct], np.int64)
         for new in np.flatnonzero(known < 0).tolist():

@@ -31,6 +31,8 @@ CLOSING_ID = 0
 class LibraryEncoder(Encoder):
     """Cuts and counts words like its parent, and leaves new words' merges to tiktoken."""
 
+    cache_words = 150_000       # merging a word again costs little here
+
     def __init__(self, content: bytes):
         super().__init__(content)
         self.library = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})

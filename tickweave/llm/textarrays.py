@@ -7,6 +7,7 @@ single text is longer).
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,18 @@ INVERSE = pow(BASE, -1, 1 << 64)
 _powers: dict[str, np.ndarray] = {}
 
 
+def return_memory() -> None:
+    """Give the room that freed arrays took back to the system.
+
+    Python workers live on from one job to the next, and would keep it beside the
+    next job's own.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)      # glibc has it
+    if trim is not None:
+        trim(0)
+
+
 def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = MAX_BYTES
                 ) -> Iterator[pa.RecordBatch]:
     """Cut a batch into consecutive slices of at most ``max_bytes`` of text each."""
@@ -33,6 +46,7 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = MAX_BYTES
         end = max(start + 1, int(np.searchsorted(total, limit, side="right")))
         yield batch.slice(start, end - start)
         start = end
+    return_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
