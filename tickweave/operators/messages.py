@@ -13,10 +13,11 @@ carry the string columns through ``first()`` and force a sort aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.quotes import decode_quotes
 from ..functions.spot import decode_spots
+from ..functions.timeparts import epoch_seconds_decimal
 from ..sources.schemas import MESSAGE_KEY
 
 
@@ -61,3 +62,19 @@ def usd_spots(messages: DataFrame, currency: str = "USD") -> DataFrame:
 def instrument_filter(df: DataFrame, column: str, values) -> DataFrame:
     """Keep rows whose ``column`` is one of ``values`` (exact match)."""
     return df.where(F.col(column).isin(list(values)))
+
+
+def average_messages(averages: DataFrame, mean: Column, at: str, offset: Column | None = None,
+                     topic: str = "equity-averages") -> DataFrame:
+    """Average messages: unkeyed JSON ``{"timestamp": <epoch s>, "average": <mean>}``.
+
+    The timestamp, from column ``at``, is an exact decimal so it prints plainly. No symbol
+    and no count are published. Stored messages are in partition 0; unless ``offset`` says
+    otherwise, theirs is the time in microseconds, which no two windows share.
+    """
+    offset = F.unix_micros(at) if offset is None else offset
+    return averages.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.to_json(F.struct(epoch_seconds_decimal(at).alias("timestamp"), mean.alias("average"))).cast("binary").alias("value"),
+        F.lit(topic).alias("topic"), F.lit(0).alias("partition"), offset.cast("long").alias("offset"),
+        F.col(at).alias("timestamp"), F.lit(0).alias("timestampType"))

@@ -73,13 +73,15 @@ def minute_features(valid: DataFrame, lags: int = 5) -> DataFrame:
     """Per symbol-minute: the last ``lags`` one-minute log returns and the next-minute direction.
 
     Bars come from ``symbol_minute_bars``; lags and the label stay within a
-    symbol's UTC day, so each window holds at most 1,440 bars.
+    symbol's UTC day, so each window holds at most 1,440 bars. Minutes that no bar
+    follows at once have no label and are left out.
     """
     bars = W.symbol_minute_bars(valid.where(F.col("symbol").isNotNull())).withColumn("day", utc_day("minute"))
     w = Window.partitionBy("symbol", "day").orderBy("minute")
     close = F.col("close").cast("double")
     staged = bars.select("symbol", "day", "minute", close.alias("c"),
-                         F.lead(close).over(w).alias("next_c"),
+                         F.when(F.lead("minute").over(w) == F.col("minute") + F.expr("INTERVAL 1 MINUTE"),
+                                F.lead(close).over(w)).alias("next_c"),
                          *[F.lag(close, i).over(w).alias(f"c_{i}") for i in range(1, lags + 1)])
     feats = [F.ln(F.try_divide(F.col("c") if i == 1 else F.col(f"c_{i - 1}"), F.col(f"c_{i}"))).alias(f"r_{i}")
              for i in range(1, lags + 1)]
@@ -149,7 +151,8 @@ def hourly_forecast(spots: DataFrame, lags: int = 3, test_share: float = 0.2) ->
     the forecast and, for comparison, the persistence forecast (last hour's
     mean). The final row forecasts the hour after the last observed one.
     """
-    means = hourly_means(spots)
+    work_root(spots.sparkSession)
+    means = hourly_means(spots).checkpoint()    # read once per lag
     target_hours = means.select("hour").unionByName(
         means.agg(F.max("hour").alias("hour")).select((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour")))
     table = target_hours.join(means, "hour", "left")

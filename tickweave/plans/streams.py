@@ -7,12 +7,12 @@ broker options to ``topic_scan`` to run the same jobs against a broker.
 
 from __future__ import annotations
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_folder
 from ..sources.topics import read_table, table_path, topic_scan
 from ..streaming import jobs as J
+from ..streaming.pipeline import await_all, quote_pipeline, table_sink
 from ..streaming.sinks import run_available, run_processing_time
 
 
@@ -75,23 +75,11 @@ def quote_topic_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     failing sink neither stops nor repeats the others.
     """
     root = run_folder(spark, "quote_fanout")
-    queries = [
-        J.window_average(_quote_stream(spark, data_dir), f"{root}/windows", f"{root}/average_topic")
-        .option("checkpointLocation", f"{root}/checkpoints/averages"),
-        J.persist_trades(_quote_stream(spark, data_dir), f"{root}/trades", f"{root}/persist_quarantine")
-        .option("checkpointLocation", f"{root}/checkpoints/trades"),
-        J.land_quote_rejects(_quote_stream(spark, data_dir), f"{root}/quarantine")
-        .option("checkpointLocation", f"{root}/checkpoints/quarantine"),
-    ]
-    started = [w.trigger(availableNow=True).start() for w in queries]
-    errors = []
-    for q in started:
-        try:
-            q.awaitTermination()
-        except StreamingQueryException as err:  # the other sinks still run to their end
-            errors.append(str(err))
-    if errors:
-        raise RuntimeError("; ".join(errors))
+    started = quote_pipeline(
+        _quote_stream(spark, data_dir), J.window_sink(f"{root}/windows", f"{root}/average_topic"),
+        table_sink(f"{root}/trades"), table_sink(f"{root}/quarantine"), f"{root}/checkpoints",
+        trigger={"availableNow": True})
+    await_all(started)
     return J.read_quarantine(spark, f"{root}/quarantine")
 
 

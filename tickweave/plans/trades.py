@@ -8,36 +8,34 @@ from ..functions.quotes import VALID_QUOTES_SQL
 from ..functions.timeparts import local_day
 from ..operators import messages as M
 from ..operators import trades as TR
-from ..session import run_folder
+from ..session import run_folder, work_root
 from ..sources.topics import read_table
+from ..sources.versions import current_table, replace_table
 
 
-def persist_batch(quotes: DataFrame, table: DataFrame, target_path: str, quarantine_path: str) -> DataFrame:
-    """Merge every valid quote into the trade table as a batch replay.
+def persist_batch(quotes: DataFrame, table: DataFrame, target: str, quarantine: str) -> DataFrame:
+    """Merge every valid quote into the trade table at ``target`` and report per key.
 
-    Rejected messages are written to ``quarantine_path`` with raw value and
-    reason; the merged table is written to ``target_path``. Returns the
-    per-key merge report. Re-running with the written table as ``table``
-    gives ``same`` for every key and rewrites an identical table.
+    ``table`` is where the trade table starts from when ``target`` holds none yet.
+    Rejected messages go to ``quarantine`` with raw value and reason. Running it again on
+    the same target reports ``same`` for every key and leaves the rows as they are.
     """
     spark = quotes.sparkSession
-    M.quote_rejects(quotes).write.mode("overwrite").parquet(quarantine_path)
+    work_root(spark)
+    replace_table(M.quote_rejects(quotes), quarantine)
+    stored = current_table(spark, target)
     winners = TR.winning_trades(TR.trade_rows(M.valid_quotes(quotes)))
-    # The winners feed both the merged table and the report: land them once.
-    winners_path = f"{target_path}_winners"
-    winners.write.mode("overwrite").parquet(winners_path)
-    landed = spark.read.parquet(winners_path)
-    TR.upsert(table, landed).write.mode("overwrite").parquet(target_path)
-    return TR.merge_report(table, landed)
+    # Landed once: the new table and the report both come from it.
+    merge = TR.compare_with_table(table if stored is None else stored, winners).checkpoint()
+    replace_table(TR.merged_table(merge), target)
+    return TR.merge_actions(merge)
 
 
 def quote_trade_persist_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persister as a batch replay: merge the quote topic into the trade table and report per key."""
     root = run_folder(spark, "trade_persist")
-    report = persist_batch(read_table(spark, data_dir, "quote_topic"), read_table(spark, data_dir, "trade_history"),
-                           f"{root}/trade_table", f"{root}/quarantine")
-    report.write.mode("overwrite").parquet(f"{root}/report")
-    return spark.read.parquet(f"{root}/report")
+    return persist_batch(read_table(spark, data_dir, "quote_topic"), read_table(spark, data_dir, "trade_history"),
+                         f"{root}/trade_table", f"{root}/quarantine")
 
 
 def trade_upsert_dated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +51,7 @@ def trade_upsert_dated(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_history_none_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the trade table: the text 'None' left by earlier writes becomes null."""
     repaired = TR.none_cleanup(read_table(spark, data_dir, "trade_history"))
-    out = run_folder(spark, "trade_table_repaired")
-    repaired.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return replace_table(repaired, run_folder(spark, "trade_table_repaired"))
 
 
 def trade_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
