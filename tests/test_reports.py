@@ -194,12 +194,18 @@ def test_clusters_cover_every_symbol(spark, data_dir):
     assert out["cluster"][enough].between(0, 5).all() and out["cluster"][~enough].isna().all()
 
 
-def test_anomaly_scores_are_z_scores(spark, data_dir):
+def test_anomaly_scores_are_z_scores_of_earlier_returns(spark, data_dir):
     out = models.quote_anomaly_model(spark, data_dir).toPandas()
-    rets = analytics.quote_returns(spark, data_dir).toPandas()
-    assert len(out) == len(rets)
-    stats = rets.dropna(subset=["ret"]).groupby("symbol")["ret"].agg(["mean", "std", "count"])
-    sample = out.dropna(subset=["score"]).head(200)
-    for r in sample.itertuples(index=False):
-        s = stats.loc[r.symbol]
-        assert math.isclose(r.score, abs(r.ret - s["mean"]) / s["std"], rel_tol=1e-6)
+    assert len(out) == M.valid_quotes(read_table(spark, data_dir, "quote_topic")).count()
+    rets = out.dropna(subset=["ret", "symbol"]).assign(hour=lambda d: d["timestamp"].dt.floor("h"))
+    hours = out.groupby("symbol")["timestamp"].apply(lambda t: sorted(t.dt.floor("h").unique()))
+    checked = 0
+    for r in rets.sample(min(300, len(rets)), random_state=1).itertuples(index=False):
+        recent = [h for h in hours[r.symbol] if h < r.hour][-120:]
+        past = rets.loc[(rets["symbol"] == r.symbol) & rets["hour"].isin(recent), "ret"]
+        if len(past) < 3:
+            assert math.isnan(r.score)
+        elif past.std() > 1e-6:
+            assert math.isclose(r.score, abs(r.ret - past.mean()) / past.std(), rel_tol=1e-5, abs_tol=1e-7)
+            checked += 1
+    assert checked > 0

@@ -121,20 +121,27 @@ def direction_model(valid: DataFrame, lags: int = 5, test_share: float = 0.2):
     return model, scored_test, summary("train", train).unionByName(summary("test", test))
 
 
-def anomaly_scores(rets: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """Score quotes by how far their return lies from the symbol's learned return distribution.
+def anomaly_scores(changes: DataFrame, hours: int = 120, threshold: float = 6.0) -> DataFrame:
+    """Score quotes by how far their return lies from the symbol's recent returns.
 
-    The model per symbol is the mean and standard deviation of its quote
-    returns (an algebraic aggregate, one row per symbol); the score is the
-    absolute z-score. Symbols with fewer than three returns get no score.
+    The model per symbol and hour is the mean and standard deviation of its returns in
+    the last ``hours`` hours with quotes before that hour; the score is the absolute
+    z-score. Every quote gets a row. The score is null without a return, such as for a
+    symbol's first quote, or with fewer than three returns to learn from.
     """
-    stats = (rets.where(F.col("ret").isNotNull()).groupBy("symbol")
-             .agg(F.count(F.lit(1)).alias("_n"), F.avg("ret").alias("_mu"), F.stddev_samp("ret").alias("_sd")))
-    scored = rets.join(stats, "symbol", "left")
-    score = F.when((F.col("_n") >= 3) & (F.col("_sd") > 0) & F.col("ret").isNotNull(),
-                   F.abs(F.col("ret") - F.col("_mu")) / F.col("_sd"))
-    return scored.select("topic", "partition", "offset", "symbol", "timestamp", "price", "ret",
-                         score.alias("score"), F.coalesce(score > threshold, F.lit(False)).alias("is_anomaly"))
+    rows = changes.withColumn("_hour", floor_to("timestamp", 3600))
+    hourly = (rows.where(F.col("ret").isNotNull()).groupBy("symbol", "_hour")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("ret").alias("s"), F.sum(F.col("ret") * F.col("ret")).alias("q")))
+    # The rows of a symbol's quoted hours at most, whatever the number of quotes.
+    spans = rows.select("symbol", "_hour").distinct().join(hourly, ["symbol", "_hour"], "left")
+    past = Window.partitionBy("symbol").orderBy("_hour").rowsBetween(-hours, -1)
+    stats = spans.select("symbol", "_hour", *[F.sum(c).over(past).alias(f"_{c}") for c in ("n", "s", "q")])
+    mean = F.try_divide("_s", "_n")
+    spread = F.sqrt(F.try_divide(F.greatest(F.col("_q") - F.col("_s") * mean, F.lit(0.0)), F.col("_n") - 1))
+    score = F.when(F.col("_n") >= 3, F.try_divide(F.abs(F.col("ret") - mean), spread))
+    return (rows.join(stats, ["symbol", "_hour"], "left")
+            .select("topic", "partition", "offset", "symbol", "timestamp", "price", "ret", score.alias("score"))
+            .withColumn("is_anomaly", F.coalesce(F.col("score") > threshold, F.lit(False))))
 
 
 def hourly_means(spots: DataFrame) -> DataFrame:

@@ -26,15 +26,19 @@ def _valid_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.where(F.col("symbol").isNotNull())
 
 
-def returns(valid: DataFrame, bucket_seconds: int = SQ.DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Each valid quote against the symbol's preceding valid quote."""
+def price_changes(valid: DataFrame, bucket_seconds: int = SQ.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Each valid quote against the symbol's preceding valid quote; nulls for a first quote."""
     rows = valid.select("topic", "partition", "offset", "symbol", "timestamp", "price")
     prev = SQ.add_previous(rows, by=["symbol"], carry=["price", "timestamp"],
                            bucket=SQ.time_bucket("timestamp", bucket_seconds))
     ret = F.when(F.col("prev_price") != 0, (F.col("price") / F.col("prev_price")).cast("double") - 1)
-    return (prev.where(F.col("prev_timestamp").isNotNull())
-            .select("topic", "partition", "offset", "symbol", "timestamp", "price", "prev_price",
-                    ret.alias("ret"), millis_between("timestamp", "prev_timestamp").alias("gap_ms")))
+    return prev.select("topic", "partition", "offset", "symbol", "timestamp", "price", "prev_price",
+                       ret.alias("ret"), millis_between("timestamp", "prev_timestamp").alias("gap_ms"))
+
+
+def returns(valid: DataFrame, bucket_seconds: int = SQ.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Each valid quote that has a preceding one against it."""
+    return price_changes(valid, bucket_seconds).where(F.col("gap_ms").isNotNull())
 
 
 def spikes(rets: DataFrame, threshold: float = SPIKE_THRESHOLD, within_ms: int = SPIKE_WINDOW_MS) -> DataFrame:

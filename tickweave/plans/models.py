@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators import messages as M
 from ..operators import models as MD
 from ..sources.topics import read_table
-from .analytics import returns
+from .analytics import price_changes
 
 
 def _valid_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +26,14 @@ def next_minute_direction_model(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def quote_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid quote scored by the z-score of its return under the symbol's learned distribution."""
-    return MD.anomaly_scores(returns(_valid_symbols(spark, data_dir)))
+    """Each valid quote scored by the z-score of its return under its symbol's recent returns.
+
+    Quotes that name no symbol have no history and no score.
+    """
+    valid = M.valid_quotes(read_table(spark, data_dir, "quote_topic"))
+    changes = price_changes(valid.where(F.col("symbol").isNotNull()))
+    nameless = valid.where(F.col("symbol").isNull()).select("topic", "partition", "offset", "symbol", "timestamp", "price")
+    return MD.anomaly_scores(changes.unionByName(nameless, allowMissingColumns=True))
 
 
 def spot_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
