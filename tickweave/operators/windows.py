@@ -9,7 +9,7 @@ the partial aggregates, never to one task's state.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.quotes import SUM_TYPE
 from ..functions.timeparts import floor_to, utc_day
@@ -129,13 +129,13 @@ def implied_fx(spots: DataFrame, base: str = "USD", unit_seconds: int = 3600) ->
     """Exchange rates implied by spot prices quoted in ``base`` and other currencies.
 
     Per (hour, currency) mean amount; each non-base currency is paired with
-    the base mean of the same hour. The per-hour table is small (hours x
-    currencies), so the self-join after aggregation is cheap.
+    the base mean of the same hour by a window over the hour's few currencies,
+    so the messages are read once.
     """
     means = (spots.groupBy(floor_to("timestamp", unit_seconds).alias("hour"), "currency")
              .agg((F.sum("amount") / F.count(F.lit(1))).cast("double").alias("avg")))
-    usd = means.where(F.col("currency") == base).select("hour", F.col("avg").alias("usd_avg"))
-    cur = means.where(F.col("currency") != base).select("hour", "currency", F.col("avg").alias("cur_avg"))
-    return (cur.join(usd, "hour")
-            .select("hour", "currency", "usd_avg", "cur_avg",
-                    F.try_divide("usd_avg", "cur_avg").alias("usd_per_unit")))
+    hour = Window.partitionBy("hour")
+    paired = means.withColumn("usd_avg", F.max(F.when(F.col("currency") == base, F.col("avg"))).over(hour))
+    return (paired.where((F.col("currency") != base) & F.col("usd_avg").isNotNull())
+            .select("hour", "currency", "usd_avg", F.col("avg").alias("cur_avg"),
+                    F.try_divide("usd_avg", "avg").alias("usd_per_unit")))
