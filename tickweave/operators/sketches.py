@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F
 
 
 def approx_distinct(rows: DataFrame, by: list, item: str, lg_nom_entries: int = 14) -> DataFrame:
@@ -32,47 +31,17 @@ def approx_quantiles(rows: DataFrame, by: list, value: str, probs: list[float],
     return agg.select(*by, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
 
 
-def heavy_hitters(rows: DataFrame, by: str, item: str, counters: int = 1000,
+def heavy_hitters(rows: DataFrame, by: str, item: str, tracked: int = 10_000,
                   min_share: float = 0.02) -> DataFrame:
-    """Items holding at least about ``min_share`` of their group's rows, one pass.
+    """Items holding at least about ``min_share`` of their group's rows, with estimated counts.
 
-    Each task keeps a Misra-Gries summary of at most ``counters`` entries per
-    group: batch counts are merged in and, past ``counters`` entries, every
-    count drops by the next-largest one. The per-task summaries merge by
-    adding counts and applying the same reduction per group. Estimates never
-    exceed the true count and undercount by at most 2 / (counters + 1) of the
-    group total; the exact group total comes from a plain count.
+    One aggregate reads the rows once: a frequent-items sketch of at most
+    ``tracked`` items per group, merged map-side, beside the exact group total.
+    A count is off by well under a thousandth of the total. Null items are left out.
     """
-    key_type = rows.schema[by].dataType
-    schema = T.StructType([T.StructField(by, key_type), T.StructField(item, T.StringType()),
-                           T.StructField("c", T.LongType())])
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict = {}
-        for pdf in batches:
-            pdf = pdf[pdf[item].notna()]
-            if pdf.empty:
-                continue
-            for group, counts in pdf.groupby(by)[item].value_counts().groupby(level=0):
-                current = state.setdefault(group, {})
-                for (_, key), c in counts.items():
-                    current[key] = current.get(key, 0) + int(c)
-                if len(current) > counters:
-                    cut = sorted(current.values(), reverse=True)[counters]
-                    state[group] = {k: v - cut for k, v in current.items() if v > cut}
-        for group, current in state.items():
-            if current:
-                yield pd.DataFrame({by: [group] * len(current), item: list(current.keys()),
-                                    "c": list(current.values())})
-
-    partial = rows.select(by, item).mapInPandas(summarize, schema)
-    merged = partial.groupBy(by, item).agg(F.sum("c").alias("c"))
-    w = Window.partitionBy(by).orderBy(F.col("c").desc())
-    ranked = merged.select(by, item, "c", F.row_number().over(w).alias("_r"))
-    cut = ranked.where(F.col("_r") == counters + 1).select(by, F.col("c").alias("_cut"))
-    reduced = (ranked.where(F.col("_r") <= counters).join(cut, by, "left")
-               .select(by, item, (F.col("c") - F.coalesce("_cut", F.lit(0))).alias("approx_count")))
-    totals = rows.where(F.col(item).isNotNull()).groupBy(by).agg(F.count(F.lit(1)).alias("total"))
-    return (reduced.join(totals, by)
-            .where(F.col("approx_count") >= F.col("total") * F.lit(min_share))
-            .select(by, item, F.col("approx_count").cast("long"), "total"))
+    most = math.ceil(2 / min_share)     # no more than 1 / min_share items can hold such a share
+    top = F.call_function("approx_top_k", F.col(item), F.lit(most), F.lit(tracked))
+    found = rows.where(F.col(item).isNotNull()).groupBy(by).agg(top.alias("_top"), F.count(F.lit(1)).alias("total"))
+    return (found.select(by, "total", F.explode("_top").alias("_x"))
+            .select(by, F.col("_x.item").alias(item), F.col("_x.count").alias("approx_count"), "total")
+            .where(F.col("approx_count") >= F.col("total") * F.lit(min_share)))

@@ -74,11 +74,17 @@ def daily_rollup(valid: DataFrame) -> DataFrame:
 
 
 def sliding_symbol_average(valid: DataFrame, length: str = "60 seconds", slide: str = "5 seconds") -> DataFrame:
-    """Per symbol moving mean over windows of ``length`` starting every ``slide``."""
+    """Per symbol moving mean over windows of ``length`` starting every ``slide``.
+
+    ``length`` is a multiple of ``slide``. Quotes are added up per slide first, so only
+    one row per symbol and slide is copied into the windows that overlap it.
+    """
     rows = valid.where(F.col("symbol").isNotNull())
-    win = F.window("timestamp", length, slide)
-    return (rows.groupBy("symbol", win.alias("w"))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("price_sum"))
+    slides = (rows.groupBy("symbol", F.window("timestamp", slide).alias("s"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("price_sum"))
+              .select("symbol", F.col("s.start").alias("at"), "n", "price_sum"))
+    return (slides.groupBy("symbol", F.window("at", length, slide).alias("w"))
+            .agg(F.sum("n").alias("n"), F.sum("price_sum").alias("price_sum"))
             .select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "n", mean_of(F.col("price_sum"), F.col("n")).alias("average")))
 

@@ -8,7 +8,6 @@ from ..functions.quotes import VALID_QUOTES_SQL, decode_quotes
 from ..functions.timeparts import EASTERN_OFFSET_SECONDS, local_second_of_day, utc_day
 from ..operators import audits as A
 from ..operators import messages as M
-from ..operators.joins import join_small
 from ..sources.topics import read_table
 
 
@@ -72,7 +71,7 @@ def unwatched_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols quoted on the topic that no watchlist row names."""
     counts = (M.valid_quotes(read_table(spark, data_dir, "quote_topic")).where(F.col("symbol").isNotNull())
               .groupBy("symbol").agg(F.count(F.lit(1)).alias("messages")))
-    return join_small(counts, _watched(spark, data_dir), "symbol", "left_anti")
+    return counts.join(_watched(spark, data_dir), "symbol", "left_anti")
 
 
 def trade_time_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
