@@ -50,9 +50,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
+    """Tokenize the documents and pack them, with their token ids, into training sequences."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return packing.pack(packing.token_pieces(docs, ranks, SEQUENCE_TOKENS, with_ids=False), SEQUENCE_TOKENS)
+    return packing.pack(packing.token_pieces(docs, ranks, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
 STAGES = [

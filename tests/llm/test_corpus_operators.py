@@ -19,6 +19,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickweave.llm import (archives, binary_search, bpe, components, fingerprints, jaccard_join, packing,
                            personal_data, quality, shards, toxicity)
 from tickweave.llm.labelled import fitted, keep_by_score, labelled_sample
@@ -86,6 +87,12 @@ def test_packing_places_every_token_once(docs, texts, ranks, library):
     assert set(rows.doc_id) == set(range(len(texts)))
 
 
+def test_pipeline_packs_token_ids(spark, docs, texts, library):
+    rows = corpus_pipeline.pack_tokens(spark, docs, "").orderBy("start").collect()
+    for i, text in enumerate(texts):
+        assert [x for r in rows if r["doc_id"] == i for x in r["ids"]] == library.encode_ordinary(text or "") + [0]
+
+
 def test_patterns_use_up_the_histogram():
     histogram = {1: 50, 7: 13, 30: 9, 33: 4, 64: 3}
     used = Counter()

@@ -13,13 +13,15 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ..session import work_root
 from .bpe import SPLIT, Encoder
@@ -139,22 +141,51 @@ class Places:
 
 
 def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFrame:
-    """Add sequence_id and offset to every piece; lengths are from 1 to ``capacity``."""
+    """Add sequence_id and offset to every piece; lengths are from 1 to ``capacity``.
+
+    Pieces are written once and read again where they lie, so their contents are not
+    shuffled. A piece's rank is its place among those of its length in its partition, plus
+    those in earlier partitions; one row of counts per partition reaches the driver.
+    """
     work_root(pieces.sparkSession)
-    kept = pieces.select("*", F.monotonically_increasing_id().alias("_row")).checkpoint()
-    kept = kept.withColumn("_part", F.shiftright("_row", 33))
-    per_part = kept.groupBy(length_col, "_part").agg(F.count("*").alias("_pieces"))
-    histogram = {r[0]: r[1] for r in per_part.groupBy(length_col).agg(F.sum("_pieces")).collect()}
-    places = pieces.sparkSession.sparkContext.broadcast(Places(packing_patterns(histogram, capacity)))
-    ahead = Window.partitionBy(length_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = per_part.select(length_col, "_part", F.coalesce(F.sum("_pieces").over(ahead), F.lit(0)).alias("_ahead"))
-    inside = Window.partitionBy(length_col, "_part").orderBy("_row")
-    ranked = kept.withColumn("_rank", F.row_number().over(inside) - 1).join(ahead, [length_col, "_part"])
+    kept = pieces.select("*", F.spark_partition_id().alias("_part")).checkpoint()
 
-    @F.pandas_udf("sequence_id bigint, offset bigint")
-    def place(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
-        sequence, offset = places.value(lengths.to_numpy(), ranks.to_numpy())
-        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
+    def count(batches):
+        part, counts = None, np.zeros(capacity + 1, np.int64)
+        for batch in batches:
+            if len(batch):
+                part = batch.column(1)[0].as_py()
+                counts += np.bincount(batch.column(0).to_numpy(), minlength=capacity + 1)
+        if part is not None:
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()),
+                                              "counts": pa.array([counts.tobytes()], pa.binary())})
+
+    ahead, total = {}, np.zeros(capacity + 1, np.int64)
+    counted = kept.select(F.col(length_col).cast("long"), "_part").mapInArrow(count, "part int, counts binary")
+    for part, counts in sorted(counted.collect()):
+        ahead[part] = total
+        total = total + np.frombuffer(counts, np.int64)
+    histogram = {length: int(total[length]) for length in np.flatnonzero(total).tolist()}
+    shared = pieces.sparkSession.sparkContext.broadcast((Places(packing_patterns(histogram, capacity)), ahead))
 
-    placed = ranked.withColumn("_at", place(F.col(length_col), F.col("_rank") + F.col("_ahead")))
+    @F.pandas_udf("sequence_id bigint, offset bigint")
+    def place(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        places, before = shared.value
+        seen = None
+        for lengths, parts in batches:
+            if seen is None:
+                seen = before[parts.iloc[0]].copy()
+            values = lengths.to_numpy()
+            sequence, offset = places(values, seen[values] + lengths.groupby(values).cumcount().to_numpy())
+            seen += np.bincount(values, minlength=capacity + 1)
+            yield pd.DataFrame({"sequence_id": sequence, "offset": offset})
+
+    # Ranks count all rows of a partition, so no later filter may move below them.
+    placed = kept.withColumn("_at", place.asNondeterministic()(F.col(length_col), F.col("_part")))
     return placed.select(*pieces.columns, "_at.sequence_id", "_at.offset")
+
+
+@F.pandas_udf(LongType())
+def ids_crc32(ids: pd.Series) -> pd.Series:
+    """CRC-32 of each row's ids as little-endian unsigned 32-bit numbers."""
+    return pd.Series([zlib.crc32(np.asarray(x).astype("<u4").tobytes()) for x in ids], dtype="int64")
