@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tickweave.llm import (archives, binary_search, bpe, components, fingerprints, jaccard_join, packing,
+from tickweave.llm import (archives, binary_search, bpe, components, fingerprints, jaccard_join, jobs, packing,
                            personal_data, quality, shards, toxicity)
 from tickweave.llm.labelled import fitted, keep_by_score, labelled_sample
 
@@ -87,6 +87,14 @@ def test_packing_places_every_token_once(docs, texts, ranks, library):
     assert set(rows.doc_id) == set(range(len(texts)))
 
 
+def test_packed_documents_place_their_ids(spark, sf001, monkeypatch):
+    seen, pack = [], packing.pack
+    monkeypatch.setattr(packing, "pack", lambda pieces, capacity: seen.append(pieces) or pack(pieces, capacity))
+    columns = ["doc_id", "start", "length", "ids_crc32"]
+    rows = jobs.packed_documents(spark, sf001, os.environ["TOKENIZER_DIR"]).select(columns).collect()
+    assert "ids" in seen[0].columns and sorted(rows) == sorted(seen[0].select(columns).collect())
+
+
 def test_pipeline_packs_token_ids(spark, docs, texts, library):
     rows = corpus_pipeline.pack_tokens(spark, docs, "").orderBy("start").collect()
     for i, text in enumerate(texts):

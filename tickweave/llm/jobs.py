@@ -65,10 +65,9 @@ def _is_kind(kind: str):
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack the tokens of all documents into sequences of 1,024."""
-    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), _ranks(spark, tokenizer_dir), 1024,
-                                  with_ids=False)
-    return packing.pack(pieces, 1024)
+    """Pack the tokens of all documents into sequences of 1,024; returns digests of the packed ids."""
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), _ranks(spark, tokenizer_dir), 1024)
+    return packing.pack(pieces, 1024).withColumn("ids_crc32", packing.ids_crc32("ids")).drop("ids")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
