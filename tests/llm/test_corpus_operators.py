@@ -123,15 +123,25 @@ def test_shards_are_even_contiguous_and_complete(docs, texts):
 
 def test_fingerprints_keep_rightmost_minima(docs):
     rows = docs.select("text", fingerprints.winnow(F.col("text")).alias("kept"),
-                       F.transform(F.split("text", r"\s+"), lambda w: F.xxhash64(w)).alias("w")).collect()
+                       fingerprints.winnow(F.col("text"), short=10 ** 6).alias("every")).collect()
     for row in rows:
-        positions = [fingerprints.LAST - (k & fingerprints.LAST) for k in row["kept"]]
-        assert positions == sorted(positions)
-        grams = len(row["w"] or []) - fingerprints.GRAM + 1
-        if grams > fingerprints.WINDOW:     # every window of neighbours has a kept position
-            gaps = np.diff([-1, *positions, grams])
-            assert gaps.max() <= fingerprints.WINDOW
-            assert len(positions) < 0.6 * grams or "one two" in row["text"]
+        length = len(re.sub(r"\s+", " ", row["text"] or "").strip())
+        grams, every = max(1, length - fingerprints.GRAM + 1) if row["text"] else 0, row["every"]
+        assert [fingerprints.LAST - (k & fingerprints.LAST) for k in every] == list(range(grams))
+        expected = every if grams <= fingerprints.SHORT else sorted(
+            {min(every[i:i + fingerprints.WINDOW]) for i in range(grams - fingerprints.WINDOW + 1)},
+            key=lambda k: -(k & fingerprints.LAST))
+        assert row["kept"] == expected
+        assert grams <= fingerprints.SHORT or len(expected) < 0.2 * grams or len(set(row["text"].split())) < 4
+
+
+def test_half_edited_short_and_unspaced_texts_are_alike(spark):
+    chinese = "".join(chr(0x4E00 + random.Random(5).randrange(1, 9) * i) for i in range(300))
+    pairs = [("seven wizards pack my box with jugs", "seven wizards pack over a lazy dog"),
+             (chinese, chinese[:150] + chinese[:149:-1])]
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    alike = rows.select(fingerprints.likeness(fingerprints.winnow(F.col("a")), fingerprints.winnow(F.col("b"))))
+    assert all(0.1 < r[0] < 0.6 for r in alike.collect())
 
 
 def test_fingerprint_likeness(spark):

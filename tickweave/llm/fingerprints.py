@@ -1,11 +1,14 @@
 """Document fingerprints by winnowing, as DataFrame expressions.
 
-Hashes of every run of ``GRAM`` words are taken in order; of every ``WINDOW`` neighbours
-the smallest is kept, the rightmost on ties, with its position. Two texts that share a
-run of at least ``GRAM + WINDOW - 1`` words therefore share a kept hash.
-
-Null and empty texts have an empty fingerprint. A text shorter than one gram has one hash
-of all its words, and one with fewer grams than a window keeps the smallest of them.
+Hashes of every run of ``GRAM`` characters are taken in order; of every ``WINDOW``
+neighbours the smallest is kept, the rightmost on ties, with its position. Two texts that
+share a run of at least ``GRAM + WINDOW - 1`` characters therefore share a kept hash.
+Texts of up to ``SHORT`` grams keep every hash, so for them a shared run of ``GRAM``
+characters is enough. What a long text keeps of a shared run, a short one keeps too.
+
+Characters are code points, so texts written without blanks are treated like others. Runs
+of white space count as one blank, and none at the ends. Null and empty texts have an
+empty fingerprint. A text shorter than one gram has one hash of all its characters.
 """
 
 from __future__ import annotations
@@ -15,8 +18,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-GRAM = 4
-WINDOW = 8
+GRAM = 12
+WINDOW = 16
+SHORT = 128
 #: A kept entry holds the hash in its upper 31 bits and LAST - position in its lower 32,
 #: so that the least entry has the smallest hash and, among equals, the last position.
 LAST = (1 << 32) - 1
@@ -27,34 +31,34 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def winnow(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
+def winnow(text: Column, gram: int = GRAM, window: int = WINDOW, short: int = SHORT) -> Column:
     """The kept entries (array of long) of a text, in order of position."""
-    if window & (window - 1):
-        raise ValueError("window must be a power of two")
+    steps = [4 ** k for k in range(10) if 4 ** k < window]
+    if 4 ** len(steps) != window:
+        raise ValueError("window must be a power of four")
 
-    def entries(words: Column) -> Column:
-        grams = F.greatest(F.size(words) - gram + 1, F.lit(1))
-        hashes = F.when(F.size(words) < gram, F.array(F.xxhash64(words))).otherwise(
-            F.transform(F.slice(words, F.lit(1), grams),
-                        lambda word, i: F.xxhash64(word, *[words[i + k] for k in range(1, gram)])))
-        return F.transform(hashes, lambda h, i: F.shiftleft(F.shiftrightunsigned(h, 33), 32)
-                           .bitwiseOR(F.lit(LAST) - i))
+    def entries(points: Column) -> Column:
+        # Four bytes a character: a gram is cut out without a search for its start.
+        last = F.greatest(F.length(points) - 4 * gram, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last, F.lit(4)), lambda at: F.shiftleft(F.shiftrightunsigned(
+            F.xxhash64(F.substring(points, at + 1, F.lit(4 * gram))), 33), 32)
+            .bitwiseOR(F.lit(LAST) - F.shiftright(at, 2)))
 
-    def lower(span: int) -> Callable[[Column], Column]:
-        return lambda low: F.transform(F.slice(low, F.lit(1), F.greatest(F.size(low) - span, F.lit(0))),
-                                       lambda x, i: F.least(x, low[i + span]))
+    def lower(step: int) -> Callable[[Column], Column]:
+        return lambda low: F.transform(low, lambda x, i: F.least(x, *[F.get(low, i + k * step) for k in (1, 2, 3)]))
 
     def least(all_entries: Column) -> Column:
-        kept, span = all_entries, 1
-        while span < window:                    # minima of 2, 4, 8 ... neighbours
-            kept = let(kept, lower(span))
-            span *= 2
-        return F.when(F.size(all_entries) <= window, F.array(F.array_min(all_entries))).otherwise(
-            F.array_distinct(kept))
-
-    words = F.split(F.trim(F.coalesce(text, F.lit(""))), r"\s+")
+        kept = all_entries
+        for step in steps:                      # minima of 4, 16 ... neighbours, fewer at the end
+            kept = let(kept, lower(step))
+        full = F.greatest(F.size(all_entries) - window + 1, F.lit(0))
+        return F.when(F.size(all_entries) <= max(short, window), all_entries).otherwise(
+            F.array_distinct(F.slice(kept, F.lit(1), full)))
+
+    # Single blanks, by far the most, are left alone.
+    points = F.encode(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s{2,}|[^\S ]", " ")), "UTF-32")
     return F.when(F.length(F.coalesce(text, F.lit(""))) == 0, F.array().cast("array<bigint>")).otherwise(
-        let(let(words, entries), least))
+        let(let(points, entries), least))
 
 
 def positions_and_hashes(kept: Column) -> Column:
