@@ -218,6 +218,12 @@ def test_personal_data_rules():
                      ("phone", "+49 (0)30 123456")]
 
 
+@pytest.mark.parametrize("address", ["jo [at] example.com", "jo(at)example(dot)com", "jo at example dot com"])
+def test_spelled_out_addresses_are_candidates_in_any_text(address):
+    found = personal_data.loose_spans(f"write to {address}, please", [])
+    assert found == [(0, 9, 9 + len(address))]
+
+
 def test_personal_data_is_masked_and_odd_rows_stay(docs, spark, texts):
     rows = {r["doc_id"]: r["text"] for r in personal_data.mask_personal_data(docs).collect()}
     assert rows == dict(enumerate(texts))

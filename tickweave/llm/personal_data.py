@@ -35,6 +35,8 @@ LOOSE = {
     "ip": re.compile(r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])"),
     "phone": re.compile(r"(?<![0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
 }
+#: The part of a spelled-out address that is rarest in other text; without it the slow rule finds nothing.
+SPELLED = re.compile(r"(?:[\[(]at[\])] ?| at )[A-Za-z0-9-]{1,63}(?: ?[\[(]dot[\])] ?| dot |\.)[A-Za-z0-9-]")
 #: Words near a span that announce its kind, and words that speak against personal data.
 ANNOUNCE = {
     "email": ("mail", "e-mail", "email", "contact", "write", "courriel", "correo", "kontakt"),
@@ -85,7 +87,7 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 def loose_spans(text: str, strict: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Further candidates that overlap no strict span."""
     found = [(KINDS.index(kind), *match.span()) for kind, rule in LOOSE.items()
-             if kind != "email" or "at" in text and "dot" in text for match in rule.finditer(text)]
+             if kind != "email" or "at" in text and SPELLED.search(text) for match in rule.finditer(text)]
     found += [(2, *match.span()) for match in CARD.finditer(text)
               if match.end() - match.start() >= 16
               and 16 <= len(match[0].replace(" ", "").replace("-", "")) <= 19]
