@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder, work_root
-from . import (archives, binary_search, bpe, jaccard_join, packing, personal_data, quality, shards,
+from . import (archives, binary_search, bpe, decontamination, jaccard_join, packing, personal_data, quality, shards,
                toxicity)
 from .labelled import fitted, labelled_sample
 
@@ -132,3 +132,13 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles are alike by nine tenths."""
     return jaccard_join.near_duplicates(_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat ten words in a row of a benchmark item."""
+    found = decontamination.benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"), "spans")
