@@ -142,25 +142,15 @@ def _pieces(turns: DataFrame, by: list[str]) -> DataFrame:
     known = F.when(initial.isin("u", "a", "s"), initial).otherwise("x")
     letter = F.when(F.col("fault").isin("blank", "duplicate"), "-").when(
         F.col("fault") == "truncated", F.upper(known)).otherwise(known)
-    rows = turns.select(*by, "fault", F.struct("turn", "role", "text", letter.alias("letter")).alias("row"))
+    rows = turns.select(*by, "fault", F.struct("turn", "role", "text", (letter == "-").alias("gone"),
+                                                     letter.alias("letter")).alias("row"))
     found = rows.groupBy(*by).agg(
-        F.array_sort(F.collect_list("row"), _in_order).alias("rows"),
+        F.sort_array(F.collect_list("row")).alias("rows"),
         *[F.count_if(F.col("fault") == name).alias(name) for name in ("blank", "duplicate", "truncated")])
     return found.withColumn("code", F.array_join("rows.letter", "")).withColumn(
         "initials", F.transform("rows.role", lambda role: F.substring(role, 1, 1)))
 
 
-def _in_order(a: Column, b: Column) -> Column:
-    """Order of two turns: by turn, nulls first, then role, text and whether it must go."""
-    def compare(name: str, otherwise: Column) -> Column:
-        return F.when(a[name] < b[name], -1).when(a[name] > b[name], 1).otherwise(otherwise)
-
-    later = F.when(a["letter"] == b["letter"], 0).when(a["letter"] == "-", 1).otherwise(-1)
-    same = compare("role", compare("text", later))
-    return (F.when(a["turn"].isNull() & b["turn"].isNotNull(), -1)
-            .when(a["turn"].isNotNull() & b["turn"].isNull(), 1).otherwise(compare("turn", same)))
-
-
 def _illegal(initials: Column) -> Column:
     """Neighbouring turns whose roles may not follow each other."""
     pairs = F.zip_with(F.slice(initials, F.lit(1), F.greatest(F.size(initials) - 1, F.lit(0))),
