@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_folder
-from ..sources.topics import read_table, table_path, topic_scan
+from ..sources.topics import TABLE_SCHEMAS, folder_and_glob, read_table, table_path, topic_scan
 from ..streaming import jobs as J
+from ..streaming.live_feed import drain, live_feed, topic_folder_sink, topic_folder_stream
 from ..streaming.pipeline import await_all, quote_pipeline, table_sink
 from ..streaming.sinks import run_available, run_processing_time
+from ..streaming.trade_table import current_trades, trade_table, trade_table_sink
 
 
 # Stored messages read into one micro-batch at most.
@@ -28,6 +30,13 @@ def _spot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_scan(spark, table_path(data_dir, "spot_topic"), streaming=True, options=BATCH)
 
 
+def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream a landed table, file by file."""
+    folder, glob = folder_and_glob(table_path(data_dir, name))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**BATCH)
+    return (reader.option("pathGlobFilter", glob) if glob else reader).parquet(folder)
+
+
 def quote_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the quote topic as a typed table of decoded messages with reject reasons."""
     root = run_folder(spark, "quote_decode_stream")
@@ -63,9 +72,26 @@ def quote_window_average_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def quote_trade_persist_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persister: stream valid quotes into the keyed trade table, rejects quarantined."""
     root = run_folder(spark, "trade_persist_stream")
-    writer = J.persist_trades(_quote_stream(spark, data_dir), f"{root}/trades", f"{root}/quarantine")
+    table = trade_table(spark, f"{root}/trades", read_table(spark, data_dir, "trade_history"))
+    writer = J.persist_trades(_quote_stream(spark, data_dir), table, f"{root}/quarantine")
     run_available(writer.option("checkpointLocation", f"{root}/checkpoint"))
-    return J.read_trade_table(spark, read_table(spark, data_dir, "trade_history"), f"{root}/trades")
+    return current_trades(table)
+
+
+def quote_feed_live_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole feed live: publish polled quotes, stream them into averages, trades and rejects.
+
+    Returns the trade table once every published message has streamed through.
+    """
+    root = run_folder(spark, "live_feed")
+    table = trade_table(spark, f"{root}/trades", read_table(spark, data_dir, "trade_history"))
+    ticks = _table_stream(spark, data_dir, "quote_ticks")
+    drain(live_feed(
+        ticks, read_table(spark, data_dir, "watchlist"), topic_folder_sink(f"{root}/topic"),
+        topic_folder_stream(spark, f"{root}/topic", BATCH), J.window_sink(f"{root}/windows", f"{root}/average_topic"),
+        trade_table_sink(table), table_sink(f"{root}/quarantine"), f"{root}/checkpoints",
+        publish_trigger={"availableNow": True}, trigger={"processingTime": "1 second"}))
+    return current_trades(table)
 
 
 def quote_topic_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:

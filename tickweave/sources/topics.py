@@ -51,7 +51,7 @@ def topic_scan(spark: SparkSession, path_or_topic: str, format: str = "parquet",
                 .select(*[f.name for f in S.MESSAGE_SCHEMA.fields]))
     if not streaming:
         return spark.read.schema(S.MESSAGE_SCHEMA).options(**options).format(format).load(path_or_topic)
-    folder, glob = _folder_and_glob(path_or_topic)
+    folder, glob = folder_and_glob(path_or_topic)
     reader = spark.readStream.schema(S.MESSAGE_SCHEMA).options(**options).format(format)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -60,7 +60,7 @@ def topic_scan(spark: SparkSession, path_or_topic: str, format: str = "parquet",
     return reader.load(folder)
 
 
-def _folder_and_glob(path: str) -> tuple[str, str | None]:
+def folder_and_glob(path: str) -> tuple[str, str | None]:
     """Split a single-file path into its folder and a glob matching the file."""
     path = path.rstrip("/")
     name = path.rsplit("/", 1)[-1]
