@@ -8,7 +8,8 @@ from decimal import Decimal
 import duckdb
 import pandas as pd
 
-TABLES = ("quote_topic", "spot_topic", "quote_ticks", "spot_ticks", "trade_history", "watchlist")
+TABLES = ("quote_topic", "spot_topic", "quote_ticks", "spot_ticks", "trade_history", "trade_prints",
+          "watchlist")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

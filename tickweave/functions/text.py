@@ -12,6 +12,8 @@ from pyspark.sql import functions as F, types as T
 def canonical_symbol(symbol: pd.Series) -> pd.Series:
     """Symbol after Unicode NFKC normalization, trimming and upper-casing.
 
-    NFKC folds full-width letters to ASCII; applied per distinct symbol.
+    NFKC folds full-width letters to ASCII; each spelling in a batch is folded once.
     """
-    return symbol.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).strip().upper())
+    places, spellings = pd.factorize(symbol)
+    folded = [unicodedata.normalize("NFKC", s).strip().upper() for s in spellings]
+    return pd.Series([*folded, None], dtype="object").take(places).reset_index(drop=True)

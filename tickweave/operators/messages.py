@@ -65,16 +65,16 @@ def instrument_filter(df: DataFrame, column: str, values) -> DataFrame:
 
 
 def average_messages(averages: DataFrame, mean: Column, at: str, offset: Column | None = None,
-                     topic: str = "equity-averages") -> DataFrame:
+                     topic: str = "equity-averages", partition: int = 0) -> DataFrame:
     """Average messages: unkeyed JSON ``{"timestamp": <epoch s>, "average": <mean>}``.
 
     The timestamp, from column ``at``, is an exact decimal so it prints plainly. No symbol
-    and no count are published. Stored messages are in partition 0; unless ``offset`` says
-    otherwise, theirs is the time in microseconds, which no two windows share.
+    and no count are published. Unless ``offset`` says otherwise, a stored message's offset
+    is the time in microseconds, which no two windows share.
     """
     offset = F.unix_micros(at) if offset is None else offset
     return averages.select(
         F.lit(None).cast("binary").alias("key"),
         F.to_json(F.struct(epoch_seconds_decimal(at).alias("timestamp"), mean.alias("average"))).cast("binary").alias("value"),
-        F.lit(topic).alias("topic"), F.lit(0).alias("partition"), offset.cast("long").alias("offset"),
+        F.lit(topic).alias("topic"), F.lit(partition).alias("partition"), offset.cast("long").alias("offset"),
         F.col(at).alias("timestamp"), F.lit(0).alias("timestampType"))

@@ -95,6 +95,7 @@ def direction_model(valid: DataFrame, lags: int = 5, test_share: float = 0.2):
 
     The last ``test_share`` of days is held out. Returns (model, scored test
     rows, summary rows per split with rows, accuracy, AUC and positive rate).
+    A feed too short to learn from has no model or scored rows, and null scores.
     """
     work_root(valid.sparkSession)
     # Landed once: every training and evaluation pass reads it.
@@ -103,6 +104,10 @@ def direction_model(valid: DataFrame, lags: int = 5, test_share: float = 0.2):
     cut = days[max(1, int(len(days) * (1 - test_share))) - 1] if len(days) > 1 else None
     train = feats.where(F.col("day") <= cut) if cut else feats
     test = feats.where(F.col("day") > cut) if cut else feats.limit(0)
+    if train.isEmpty():
+        return None, None, valid.sparkSession.createDataFrame(
+            [("train", 0, None, None, None), ("test", 0, None, None, None)],
+            "split string, rows long, accuracy double, auc double, positive_rate double")
     assembler = VectorAssembler(inputCols=[f"r_{i}" for i in range(1, lags + 1)], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     model = lr.fit(assembler.transform(train))
@@ -153,27 +158,31 @@ def hourly_means(spots: DataFrame) -> DataFrame:
 def hourly_forecast(spots: DataFrame, lags: int = 3, test_share: float = 0.2) -> DataFrame:
     """Linear autoregression of the next hour's mean on the previous ``lags`` hourly means.
 
-    Lagged values come from equi-joins on the hour shifted by k hours (no
-    global window). The last ``test_share`` of hours is held out; rows give
-    the forecast and, for comparison, the persistence forecast (last hour's
-    mean). The final row forecasts the hour after the last observed one.
+    An hour without a price keeps the mean before it. The last ``test_share`` of hours is
+    held out; rows give the forecast and, for comparison, the persistence forecast (last
+    hour's mean). The final row forecasts the hour after the last observed one. With too
+    few hours to learn from, the forecast is the last hour's mean.
     """
     work_root(spots.sparkSession)
-    means = hourly_means(spots).checkpoint()    # read once per lag
-    target_hours = means.select("hour").unionByName(
-        means.agg(F.max("hour").alias("hour")).select((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour")))
-    table = target_hours.join(means, "hour", "left")
-    for k in range(1, lags + 1):
-        shifted = means.select((F.col("hour") + F.expr(f"INTERVAL {k} HOURS")).alias("hour"),
-                               F.col("mean").alias(f"lag_{k}"))
-        table = table.join(shifted, "hour", "left")
-    table = table.na.drop(subset=[f"lag_{k}" for k in range(1, lags + 1)])
-    hours = sorted(r[0] for r in table.where(F.col("mean").isNotNull()).select("hour").collect())
+    hour = F.expr("INTERVAL 1 HOUR")
+    means = hourly_means(spots)
+    every = means.agg(F.explode(F.sequence(F.min("hour"), F.max("hour") + hour, hour)).alias("hour"))
+    # One row an hour, whatever the number of prices: a series of years fits one task.
+    order = Window.orderBy("hour")
+    table = every.join(means, "hour", "left").withColumn("known", F.last("mean", ignorenulls=True).over(order))
+    names = [f"lag_{k}" for k in range(1, lags + 1)]
+    table = table.select("hour", "mean", F.lead("hour").over(order).isNull().alias("next"),
+                         *[F.lag("known", k).over(order).alias(name) for k, name in enumerate(names, 1)]).checkpoint()
+    known = table.where(F.col("mean").isNotNull()).na.drop(subset=names)
+    hours = sorted(r[0] for r in known.select("hour").collect())
     cut = hours[max(1, int(len(hours) * (1 - test_share))) - 1] if hours else None
-    train = table.where(F.col("mean").isNotNull() & (F.col("hour") <= F.lit(cut)))
-    assembler = VectorAssembler(inputCols=[f"lag_{k}" for k in range(1, lags + 1)], outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="mean", regParam=0.0).fit(assembler.transform(train))
-    held = table.where((F.col("hour") > F.lit(cut)) | F.col("mean").isNull())
-    return (model.transform(assembler.transform(held))
-            .select("hour", F.col("mean").alias("actual"), F.col("prediction").alias("forecast"),
-                    F.col("lag_1").alias("persistence")))
+    train = known.where(F.col("hour") <= F.lit(cut))
+    held = table.where((F.col("mean").isNotNull() & (F.col("hour") > F.lit(cut))) | F.col("next"))
+    if len(hours) > 2 * lags:
+        assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="skip")
+        model = LinearRegression(featuresCol="features", labelCol="mean", regParam=0.0).fit(assembler.transform(train))
+        held = model.transform(assembler.transform(held))
+    else:
+        held = held.withColumn("prediction", F.col("lag_1"))
+    return held.select("hour", F.col("mean").alias("actual"), F.col("prediction").alias("forecast"),
+                       F.col("lag_1").alias("persistence"))

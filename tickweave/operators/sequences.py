@@ -97,6 +97,20 @@ def add_running_max(df: DataFrame, by: list[str], value: str, bucket: Column, or
     return joined.select(*df.columns, F.greatest("_local_max", "_carry").alias(name))
 
 
+def add_position(df: DataFrame, by: list[str], bucket: Column, order=MESSAGE_ORDER, name: str = "position") -> DataFrame:
+    """Add ``name``: each row's place in its ``by`` group, from 1 without gaps.
+
+    Rows are numbered within their bucket, after the rows of all earlier buckets.
+    """
+    staged = df.withColumn("_bucket", bucket)
+    local = F.row_number().over(Window.partitionBy(*by, "_bucket").orderBy(*order))
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = (staged.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+              .select(*by, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    return (staged.withColumn("_local", local).join(before, [*by, "_bucket"])
+            .select(*df.columns, (F.col("_before") + F.col("_local")).alias(name)))
+
+
 def segmented_ewm(seg: np.ndarray, x: np.ndarray, alpha: float, carry=None, chunk: int = 512):
     """Row-by-row EWMA over consecutive segments of a sorted array, vectorized.
 
@@ -104,11 +118,14 @@ def segmented_ewm(seg: np.ndarray, x: np.ndarray, alpha: float, carry=None, chun
     from its first value (``y_-1 = x_0``), except the first segment when
     ``carry = (y_prev, n_prev)`` continues a segment from an earlier batch.
     Returns (y, position within segment). Rows are processed in chunks of at
-    most ``chunk`` rows so the closed form never overflows; chunks of one
-    segment are chained through their boundary values.
+    most ``chunk`` rows, and so short that the closed form never overflows; chunks
+    of one segment are chained through their boundary values.
     """
     n = len(x)
     d = 1.0 - alpha
+    # Prices are scaled by up to d ** -chunk: at most e ** 300.
+    if d < 1:
+        chunk = max(1, min(chunk, int(300 / -math.log(d)))) if d > 0 else 1
     if n == 0:
         return np.empty(0), np.empty(0, dtype="int64")
     starts = np.r_[True, seg[1:] != seg[:-1]]

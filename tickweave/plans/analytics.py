@@ -132,7 +132,8 @@ def return_correlation_top20(spark: SparkSession, data_dir: str, top: int = 20,
     prev = bars.select("symbol", (F.col("minute") + F.expr("INTERVAL 1 MINUTE")).alias("minute"),
                        F.col("close").alias("prev_close"))
     rets = (bars.join(prev, ["symbol", "minute"])
-            .select("symbol", "minute", F.ln(F.try_divide(F.col("close").cast("double"), F.col("prev_close").cast("double"))).alias("r")))
+            .select("symbol", "minute", F.ln(F.try_divide(F.col("close").cast("double"), F.col("prev_close").cast("double"))).alias("r"))
+            .where(F.col("r").isNotNull()))         # none from or to a price of zero
     a = rets.select(F.col("symbol").alias("symbol_a"), "minute", F.col("r").alias("ra"))
     b = rets.select(F.col("symbol").alias("symbol_b"), "minute", F.col("r").alias("rb"))
     pairs = a.join(b, "minute").where(F.col("symbol_a") < F.col("symbol_b"))

@@ -8,7 +8,9 @@ from ..functions.quotes import VALID_QUOTES_SQL, decode_quotes
 from ..functions.timeparts import EASTERN_OFFSET_SECONDS, local_second_of_day, utc_day
 from ..operators import audits as A
 from ..operators import messages as M
-from ..sources.topics import read_table
+from ..operators.histories import rebuilt_topic
+from ..session import run_folder, work_root
+from ..sources.topics import read_table, topic_write
 
 
 def _both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +38,20 @@ def quote_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.repeated_messages(msgs, ["value"])
 
 
+def quote_topic_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a clean quote topic: no copies or re-sends, creation order, unbroken offsets.
+
+    The new folder holds whole messages under their new offsets, each file in order of
+    creation, ready to be replayed.
+    """
+    work_root(spark)
+    rebuilt = rebuilt_topic(read_table(spark, data_dir, "quote_topic"))
+    rebuilt = rebuilt.repartitionByRange("topic", "partition", "new_offset").sortWithinPartitions(
+        "topic", "partition", "new_offset").checkpoint()
+    topic_write(rebuilt.drop("offset").withColumnRenamed("new_offset", "offset"), run_folder(spark, "rebuilt_topic"))
+    return rebuilt.select("topic", "partition", "new_offset", "offset", "timestamp", "value")
+
+
 def quote_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote messages created over a second before a message ahead of them in their partition."""
     msgs = M.distinct_messages(read_table(spark, data_dir, "quote_topic").select(
@@ -102,6 +118,14 @@ SELECT topic, "partition", count(*) AS stored_rows, count(DISTINCT "offset") AS
 FROM ({_ALL_ROWS_SQL}) a GROUP BY 1, 2
 """
 
+TOPIC_REBUILD_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM quote_topic),
+k AS (SELECT *, row_number() OVER (PARTITION BY value, "timestamp" ORDER BY "partition", "offset") AS nth FROM m)
+SELECT topic, "partition", row_number() OVER (PARTITION BY topic, "partition" ORDER BY "timestamp", "offset") - 1 AS new_offset,
+       "offset", "timestamp", value
+FROM k WHERE nth = 1 OR value IS NULL
+"""
+
 EXACT_COPIES_SQL = f"""
 SELECT topic, "partition", "offset", count(*) AS stored,
        count(DISTINCT (key, value, "timestamp", "timestampType")) = 1 AS same

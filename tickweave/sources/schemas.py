@@ -41,6 +41,15 @@ TRADE_SCHEMA = T.StructType([
     T.StructField("trade_price", T.DecimalType(18, 6)),
 ])
 
+# Executed trades with their volume.
+TRADE_PRINTS_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("price", T.DecimalType(18, 6)),
+    T.StructField("volume", T.LongType()),
+])
+
 # Symbols each quote poller is asked to fetch.
 WATCHLIST_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),

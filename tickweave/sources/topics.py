@@ -19,6 +19,7 @@ TABLE_SCHEMAS = {
     "quote_ticks": S.QUOTE_TICKS_SCHEMA,
     "spot_ticks": S.SPOT_TICKS_SCHEMA,
     "trade_history": S.TRADE_SCHEMA,
+    "trade_prints": S.TRADE_PRINTS_SCHEMA,
     "watchlist": S.WATCHLIST_SCHEMA,
 }
 
