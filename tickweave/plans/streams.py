@@ -7,14 +7,19 @@ broker options to ``topic_scan`` to run the same jobs against a broker.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions.quotes import SUM_TYPE, decode_quotes
+from ..functions.timeparts import floor_to
+from ..operators.windows import mean_of
 from ..session import run_folder
+from ..sources.stored_tables import MessageTotals
 from ..sources.topics import TABLE_SCHEMAS, folder_and_glob, read_table, table_path, topic_scan
 from ..streaming import jobs as J
+from ..streaming.carried import BTC_SCHEMA, SNAPSHOT_SCHEMA, live_btc_prices, live_snapshot
 from ..streaming.live_feed import drain, live_feed, topic_folder_sink, topic_folder_stream
 from ..streaming.pipeline import await_all, quote_pipeline, table_sink
-from ..streaming.sinks import run_available, run_processing_time
+from ..streaming.sinks import read_batches, run_available, run_processing_time
 from ..streaming.trade_table import current_trades, trade_table, trade_table_sink
 
 
@@ -160,3 +165,54 @@ def price_spike_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts from the live quote stream: >5% move from the previous quote within a minute."""
     root = run_folder(spark, "spike_alert_stream")
     return _append_to_table(J.spike_alerts(_quote_stream(spark, data_dir)), root)
+
+
+def quote_price_snapshot_1m_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's latest price at each minute, live, also while the symbol is quiet."""
+    root = run_folder(spark, "snapshot_stream")
+    writer = live_snapshot(_quote_stream(spark, data_dir), f"{root}/ticks")
+    run_available(writer.option("checkpointLocation", f"{root}/checkpoint"))
+    return read_batches(spark, f"{root}/ticks", SNAPSHOT_SCHEMA)
+
+
+def quote_price_in_btc_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock quotes in bitcoin, live, from the quote stream and the spot stream."""
+    root = run_folder(spark, "btc_stream")
+    writer = live_btc_prices(_quote_stream(spark, data_dir), _spot_stream(spark, data_dir), f"{root}/prices")
+    run_available(writer.option("checkpointLocation", f"{root}/checkpoint"))
+    return read_batches(spark, f"{root}/prices", BTC_SCHEMA)
+
+
+def window_totals(spark: SparkSession, root: str) -> MessageTotals:
+    """The stored counts and sums of five-second windows at ``root``."""
+    return MessageTotals(spark, root, "window_start timestamp", {"n": ("long", F.sum), "price_sum": (SUM_TYPE, F.sum)})
+
+
+def take_in_portion(totals: MessageTotals, messages: DataFrame) -> None:
+    """Add the valid quotes of newly landed messages to their windows.
+
+    Late quotes reach their old windows and copies count once; a portion that is delivered
+    again, whole or in part, adds nothing.
+    """
+    valid = decode_quotes(messages).where(F.col("reject_reason").isNull())
+    totals.take_in(valid.select("topic", "partition", "offset", "timestamp", floor_to("timestamp", 5).alias("window_start"),
+                                F.lit(1).alias("n"), F.col("price").alias("price_sum")))
+
+
+def read_window_totals(totals: MessageTotals) -> DataFrame:
+    """Count, sum and mean of each window."""
+    return totals.read().select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 5 SECONDS")).alias("window_end"), "n",
+        F.col("price_sum").cast(SUM_TYPE).alias("price_sum"), mean_of(F.col("price_sum"), F.col("n")).alias("average"))
+
+
+# Portions that a stored topic is taken in by: each has every so many of its partitions.
+PORTIONS = 3
+
+
+def quote_window_stats_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep stored five-second counts, sums and means current as parts of the topic land."""
+    totals = window_totals(spark, f"{run_folder(spark, 'window_upkeep')}/windows")
+    for portion in range(PORTIONS):
+        take_in_portion(totals, read_table(spark, data_dir, "quote_topic").where(F.col("partition") % PORTIONS == portion))
+    return read_window_totals(totals)

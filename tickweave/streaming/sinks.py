@@ -25,6 +25,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All batch folders of a sink as one table (empty when nothing was written)."""
+    schema = spark.createDataFrame([], schema).schema
     try:
         return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
     except Exception as err:  # the sink folder does not exist until a batch lands
