@@ -5,7 +5,9 @@ under any order of all shingles. Candidates come from one order, rare shingles f
 must then share a first shingle under two further orders as well before their whole sets
 are compared. A parity sketch drops most other pairs where they are joined: every shingle
 that only one of two sets has changes one bit at most, so sketches never differ in more
-bits than the sets differ in shingles. Documents with equal sets are one entry throughout.
+bits than the sets differ in shingles. Sketches grow with their sets; short ones would let
+all large sets pass that have a passage in common, however unlike the rest is. Documents
+with equal sets are one entry throughout.
 
 The result is each document's component: similar pairs are linked, and links are followed.
 Large groups of near copies are therefore not compared pair by pair. In a first pass each
@@ -20,6 +22,8 @@ component of one with equal shingles. Shingles are compared by
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +34,10 @@ from .fingerprints import let
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: 64-bit words of a parity sketch.
 SKETCH = [f"k{i}" for i in range(4)]
+#: Sets larger than this have a second sketch as well, whose length grows with the set.
+SMALL_SET = 100
+#: Where sets of more components than this share a shingle, second sketches are compared.
+FEW_COMPONENTS = 3
 #: Ids of rows to fetch that are sent to all tasks at most; more are joined by shuffle.
 BROADCAST_IDS = 4_000_000
 
@@ -96,7 +104,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
 
     links = _verified(_pairs_with_hub(buckets, percent), known, percent).checkpoint()
     found = components(links)
-    rest = _verified(_pairs_across(buckets, found, percent), known, percent).checkpoint()
+    rest = _verified(_pairs_across(buckets, found, known, percent), known, percent).checkpoint()
     if not rest.isEmpty():
         found = components(links.union(rest))
 
@@ -141,10 +149,38 @@ def _sketched(texts: DataFrame, ids: DataFrame, words: int, percent: int) -> Dat
         return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseXOR(
             F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(F.lit(63)).cast("int"))))
 
-    return sets.select("id", "s", *[leading(F.col("s"), F.size("s"), percent, seed).alias(f"first{seed}")
+    wide = F.pandas_udf(_wide_sketches, "array<long>")(F.when(F.size("s") > SMALL_SET, F.col("s")))
+    return sets.select("id", "s", wide.alias("wide"), *[leading(F.col("s"), F.size("s"), percent, seed).alias(f"first{seed}")
                                     for seed in (1, 2)], *[word(i).alias(k) for i, k in enumerate(SKETCH)])
 
 
+def _wide_sketches(sets: pd.Series) -> pd.Series:
+    """Parities of the shingles that fall on each bit; at least 64 bits for every 25 shingles."""
+    def sketch(shingles):
+        if shingles is None:
+            return None
+        bits = 64 << int(np.ceil(np.log2(len(shingles) / 25)))
+        odd = np.bincount(np.asarray(shingles, np.int64) & (bits - 1), minlength=bits) & 1
+        return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+    return pd.Series([sketch(shingles) for shingles in sets], dtype="object")
+
+
+def _wide_difference() -> Column:
+    """Bits that the wide sketches of sets a and b differ in, or null if one has none.
+
+    Of two lengths the longer is twice the other for sets of similar size, and is folded.
+    """
+    def xor(a: Column, b: Column) -> Column:
+        return F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
+
+    def folded(own: Column, other: Column) -> Column:
+        half = F.size(other)
+        return F.when(F.size(own) > half, xor(F.slice(own, F.lit(1), half), F.slice(own, half + 1, half))).otherwise(own)
+
+    a, b = F.col("a.wide"), F.col("b.wide")
+    return F.aggregate(xor(folded(a, b), folded(b, a)), F.lit(0), lambda total, x: total + F.bit_count(x))
+
+
 def _possible(percent: int) -> Column:
     """Whether sizes, places of a common shingle and sketches allow sets a and b to be similar."""
     differing = sum((F.bit_count(F.col(f"a.{k}").bitwiseXOR(F.col(f"b.{k}"))) for k in SKETCH), F.lit(0))
@@ -164,7 +200,7 @@ def _pairs_with_hub(buckets: DataFrame, percent: int) -> DataFrame:
             .select(F.least("a.rep", "b.rep").alias("a"), F.greatest("a.rep", "b.rep").alias("b")).distinct())
 
 
-def _pairs_across(buckets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+def _pairs_across(buckets: DataFrame, found: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets with a common shingle that are in different components.
 
     The sets of a shingle's largest component meet only sets outside it.
@@ -174,12 +210,17 @@ def _pairs_across(buckets: DataFrame, found: DataFrame, percent: int) -> DataFra
     per = placed.groupBy("token", "component").agg(F.count("*").alias("sets"))
     main = (per.groupBy("token").agg(F.max(F.struct("sets", "component")).alias("top"),
                                      F.count("*").alias("parts")).where("parts > 1")
-            .select("token", F.col("top.component").alias("main")))
+            .select("token", "parts", F.col("top.component").alias("main")))
+    # Many unlike sets meet where a passage is common. Their sketches must tell apart what the
+    # short ones can't, or the pairs would grow with the square of the sets.
+    wide = known.select(F.col("id").alias("wide_id"), "wide")
     mixed = placed.join(main, "token")
+    mixed = mixed.join(wide, (F.col("rep") == F.col("wide_id")) & (F.col("parts") > FEW_COMPONENTS), "left")
+    differing = F.col("a.n") + F.col("b.n") - 2 * F.ceil(percent * (F.col("a.n") + F.col("b.n")) / (100 + percent))
     return (mixed.where("component != main").alias("a").join(mixed.alias("b"), "token")
             .where((F.col("a.component") != F.col("b.component"))
                    & ((F.col("b.component") == F.col("b.main")) | (F.col("a.rep") < F.col("b.rep")))
-                   & _possible(percent))
+                   & _possible(percent) & F.coalesce(_wide_difference() <= differing, F.lit(True)))
             .select(F.least("a.rep", "b.rep").alias("a"), F.greatest("a.rep", "b.rep").alias("b")).distinct())
 
 
