@@ -1,29 +1,33 @@
 """Document fingerprints by winnowing, as DataFrame expressions.
 
-Hashes of every run of ``GRAM`` characters are taken in order; of every ``WINDOW``
-neighbours the smallest is kept, the rightmost on ties, with its position. Two texts that
-share a run of at least ``GRAM + WINDOW - 1`` characters therefore share a kept hash.
-Texts of up to ``SHORT`` grams keep every hash, so for them a shared run of ``GRAM``
-characters is enough. What a long text keeps of a shared run, a short one keeps too.
+Every character ends a gram: itself and the ``GRAM - 1`` characters before it, with padding
+ahead of the text. Of every ``WINDOW`` neighbouring grams the one with the smallest hash is
+kept, the rightmost on ties, with the position of its last character. Two texts that share a
+run of at least ``GRAM + WINDOW - 1`` characters therefore share a kept hash.
+
+So few hashes say little about a short text. A text of n characters also keeps its lowest
+hashes, a share of ``DENSE / n`` of all: every hash of a short text, about ``DENSE`` of a
+longer one, and hardly any but the window minima of a very long one. The share falls evenly
+with length, so a small edit changes a fingerprint little at any length.
 
 Characters are code points, so texts written without blanks are treated like others. Runs
-of white space count as one blank, and none at the ends. Null and empty texts have an
-empty fingerprint. A text shorter than one gram has one hash of all its characters.
+of white space count as one blank, and none at the ends. Null, empty and blank texts have an
+empty fingerprint. Very long texts are read whole, and repeated texts have equal fingerprints.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GRAM = 12
 WINDOW = 16
-SHORT = 128
-#: A kept entry holds the hash in its upper 31 bits and LAST - position in its lower 32,
-#: so that the least entry has the smallest hash and, among equals, the last position.
+DENSE = 128
+#: A kept entry holds the hash in its upper 31 bits and LAST - place in its lower 32, so that
+#: the least entry has the smallest hash and, among equals, the last place. Places count bytes
+#: from 1, four to a character.
 LAST = (1 << 32) - 1
+HASH = ((1 << 31) - 1) << 32
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -31,40 +35,44 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def winnow(text: Column, gram: int = GRAM, window: int = WINDOW, short: int = SHORT) -> Column:
-    """The kept entries (array of long) of a text, in order of position."""
-    steps = [4 ** k for k in range(10) if 4 ** k < window]
-    if 4 ** len(steps) != window:
-        raise ValueError("window must be a power of four")
+def lowest_share(size: Column, dense: int) -> Column:
+    """The entry below which all are kept of ``size`` entries, more than ``dense``."""
+    return F.shiftleft(F.floor(F.lit(dense * float(1 << 31)) / size).cast("long"), 32)
 
+
+def winnow(text: Column, gram: int = GRAM, dense: int = DENSE) -> Column:
+    """The kept entries (array of long) of a text, in order of position."""
     def entries(points: Column) -> Column:
         # Four bytes a character: a gram is cut out without a search for its start.
-        last = F.greatest(F.length(points) - 4 * gram, F.lit(0))
-        return F.transform(F.sequence(F.lit(0), last, F.lit(4)), lambda at: F.shiftleft(F.shiftrightunsigned(
-            F.xxhash64(F.substring(points, at + 1, F.lit(4 * gram))), 33), 32)
-            .bitwiseOR(F.lit(LAST) - F.shiftright(at, 2)))
-
-    def lower(step: int) -> Callable[[Column], Column]:
-        return lambda low: F.transform(low, lambda x, i: F.least(x, *[F.get(low, i + k * step) for k in (1, 2, 3)]))
-
-    def least(all_entries: Column) -> Column:
-        kept = all_entries
-        for step in steps:                      # minima of 4, 16 ... neighbours, fewer at the end
-            kept = let(kept, lower(step))
-        full = F.greatest(F.size(all_entries) - window + 1, F.lit(0))
-        return F.when(F.size(all_entries) <= max(short, window), all_entries).otherwise(
-            F.array_distinct(F.slice(kept, F.lit(1), full)))
+        padded = F.concat(F.lit(bytes(4 * (gram - 1))), points)
+        return let(padded, lambda p: F.transform(
+            F.sequence(F.lit(1), F.length(points), F.lit(4)),
+            lambda at: F.shiftrightunsigned(F.xxhash64(F.substring(p, at, F.lit(4 * gram))), 1)
+            .bitwiseAND(F.lit(HASH)).bitwiseOR(F.lit(LAST) - at)))
+
+    def least_of_four(low: Column, i: Column, step: int) -> Column:
+        return F.least(*[F.get(low, i + k * step if k else i) for k in range(4)])
+
+    def kept(every: Column, limit: Column) -> Column:
+        fours = F.transform(every, lambda x, i: least_of_four(every, i, 1))
+        # A minimum below the limit is kept at its own place; the limit itself marks it here.
+        minima = let(fours, lambda four: F.transform(every, lambda x, i: F.when(x < limit, x).otherwise(
+            F.greatest(limit, least_of_four(four, i, 4)))))
+        full = F.size(every) - WINDOW + 1
+        rest = F.filter(F.slice(every, full + 1, F.lit(WINDOW)), lambda x: x < limit)
+        return F.array_remove(F.array_distinct(F.concat(F.slice(minima, F.lit(1), full), rest)), limit)
 
     # Single blanks, by far the most, are left alone.
     points = F.encode(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s{2,}|[^\S ]", " ")), "UTF-32")
-    return F.when(F.length(F.coalesce(text, F.lit(""))) == 0, F.array().cast("array<bigint>")).otherwise(
-        let(let(points, entries), least))
+    return let(points, lambda p: F.when(F.length(p) == 0, F.array().cast("array<bigint>")).otherwise(
+        let(entries(p), lambda every: F.when(F.size(every) <= max(dense, WINDOW), every).otherwise(
+            let(lowest_share(F.size(every), dense), lambda limit: kept(every, limit))))))
 
 
 def positions_and_hashes(kept: Column) -> Column:
     """The fingerprint as text: position:hash pairs, the hash in hexadecimal."""
     return F.array_join(F.transform(kept, lambda x: F.concat_ws(
-        ":", F.lit(LAST) - x.bitwiseAND(F.lit(LAST)), F.hex(F.shiftright(x, 32)))), " ")
+        ":", F.shiftright(F.lit(LAST) - x.bitwiseAND(F.lit(LAST)), 2), F.hex(F.shiftright(x, 32)))), " ")
 
 
 def likeness(one: Column, other: Column) -> Column:
