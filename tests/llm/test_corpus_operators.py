@@ -121,18 +121,24 @@ def test_shards_are_even_contiguous_and_complete(docs, texts):
     assert (abs(per - sum(sizes) / 7) <= max(sizes)).all()
 
 
-def test_fingerprints_keep_rightmost_minima(docs):
+def test_fingerprints_keep_rightmost_minima_and_lowest_hashes(docs):
     rows = docs.select("text", fingerprints.winnow(F.col("text")).alias("kept"),
-                       fingerprints.winnow(F.col("text"), short=10 ** 6).alias("every")).collect()
+                       fingerprints.winnow(F.col("text"), dense=10 ** 6).alias("every")).collect()
+    window, dense = fingerprints.WINDOW, fingerprints.DENSE
     for row in rows:
-        length = len(re.sub(r"\s+", " ", row["text"] or "").strip())
-        grams, every = max(1, length - fingerprints.GRAM + 1) if row["text"] else 0, row["every"]
-        assert [fingerprints.LAST - (k & fingerprints.LAST) for k in every] == list(range(grams))
-        expected = every if grams <= fingerprints.SHORT else sorted(
-            {min(every[i:i + fingerprints.WINDOW]) for i in range(grams - fingerprints.WINDOW + 1)},
-            key=lambda k: -(k & fingerprints.LAST))
-        assert row["kept"] == expected
-        assert grams <= fingerprints.SHORT or len(expected) < 0.2 * grams or len(set(row["text"].split())) < 4
+        length, every = len(re.sub(r"\s+", " ", row["text"] or "").strip()), row["every"]
+        assert [(fingerprints.LAST - (k & fingerprints.LAST)) // 4 for k in every] == list(range(length))
+        minima = {min(every[i:i + window]) for i in range(length - window + 1)}
+        lowest = {k for k in every if length <= dense or k >> 32 < int(dense * 2 ** 31 / length)}
+        assert row["kept"] == sorted(minima | lowest, key=lambda k: -(k & fingerprints.LAST))
+        assert length < 2000 or len(row["kept"]) < 0.2 * length or len(set(row["text"].split())) < 4
+
+
+def test_one_more_letter_changes_fingerprints_little_at_any_length(spark):
+    text = prose(3, 80).replace(" ", "-")
+    rows = spark.createDataFrame([(n, text[:n], text[:n + 1]) for n in range(1, 401)], "n int, a string, b string")
+    alike = rows.select("n", fingerprints.likeness(fingerprints.winnow(F.col("a")), fingerprints.winnow(F.col("b"))))
+    assert all(like >= min(0.94, n / (n + 1)) - 1e-9 for n, like in alike.collect())
 
 
 def test_half_edited_short_and_unspaced_texts_are_alike(spark):
@@ -224,6 +230,21 @@ def test_spelled_out_addresses_are_candidates_in_any_text(address):
     assert found == [(0, 9, 9 + len(address))]
 
 
+def test_classifier_accepts_some_candidates_and_rejects_others(spark):
+    # Invented numbers and addresses.
+    true = ["call me: 555-010-{0}", "my mobile (555) 010-{0}", "write to jo{0} [at] example [dot] com",
+            "contact jo{0} at example dot org"]
+    false = ["credit 4111 1111 1111 1112, item {0}", "number 4111111111111112 of {0}", "order 555-010-{0}",
+             "invoice 555 010 {0}", "look at example{0}.com"]
+    sure = ["mail jo{0}@example.com", "phone +1 555 010 {0}", "card 4111 1111 1111 1111, {0}", "host 10.0.0.1 {0}"]
+    texts = [(form, form.format(1000 + i)) for form in true + false + sure for i in range(20)]
+    found = personal_data.find_personal_data(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    assert len(found) == len(texts)
+    assert {r["doc_id"] for r in found if r["added"]} == set(true)
+    assert {r["doc_id"] for r in found if r["strict"]} == set(sure)
+    assert {len(r["added"]) for r in found if r["doc_id"] in true} == {1}
+
+
 def test_personal_data_is_masked_and_odd_rows_stay(docs, spark, texts):
     rows = {r["doc_id"]: r["text"] for r in personal_data.mask_personal_data(docs).collect()}
     assert rows == dict(enumerate(texts))

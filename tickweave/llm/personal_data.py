@@ -2,14 +2,18 @@
 
 Strict rules find e-mail addresses, IP addresses, card numbers (Luhn) and phone numbers.
 Looser forms are candidates: spelled-out addresses, phone numbers without a plus, card
-numbers with a wrong check digit, IPv6 addresses. Four labelers vote on every span: the
-strict rule, a gazetteer of words that announce or deny the kind, the characters around
-the span, and its format. Expectation-maximisation over the counts of all vote patterns
-estimates how reliable each labeler is, and a logistic classifier fitted to the result
-decides which patterns are personal data. Strict spans always stay.
-
-Vote patterns are few (at most 4 kinds x 3**4), so only their counts reach the driver.
-Null texts are empty and have no spans. Positions are code points, ends exclusive.
+numbers with a wrong check digit, IPv6 addresses. Four labelers vote on every span or
+abstain: the rules, a gazetteer of words that announce or deny the kind, the characters
+around the span, and its format. Strict spans are known to be true, and numbers that are
+denied or fail their check digit are probably false. From there expectation-maximisation
+over the counts of all vote patterns estimates how reliable each labeler is, and a logistic
+classifier of the votes, kind and form, fitted to the result, decides which candidates are
+personal data. Strict spans always stay.
+
+Vote patterns are few (at most 4 kinds x 3**4 votes x 2 forms), so only their counts reach
+the driver. Null texts are empty and have no spans; very long texts are read whole; repeated
+rows are treated alike; an empty table gives an empty table. Positions are code points, ends
+exclusive.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import work_root
+
 KINDS = ("email", "ip", "card", "phone")
 #: Characters of an address before the @ sign.
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -46,8 +52,8 @@ ANNOUNCE = {
 }
 DENY = ("order", "invoice", "version", "isbn", "issn", "serial", "sku", "token", "hash", "tracking", "ref", "build")
 NEAR = 40
-#: A vote pattern counts as personal data from this probability on.
-CERTAIN = 0.9
+#: Candidates are personal data from this probability on: masking one too many costs less than a leak.
+LIKELY = 0.5
 
 
 def luhn(digits: str) -> bool:
@@ -103,49 +109,62 @@ def loose_spans(text: str, strict: list[tuple[int, int, int]]) -> list[tuple[int
 
 
 def votes(text: str, kind: int, start: int, end: int, strict: bool) -> str:
-    """The labelers' votes on a span: its kind, then + for, - against, 0 for no opinion."""
+    """The vote pattern of a span.
+
+    Its kind, the labelers' votes (+ for, - against, 0 for none), and whether it is written
+    in groups or brackets (g) or plainly (p).
+    """
     name, span = KINDS[kind], text[start:end]
     near = re.findall(r"[a-z-]+", text[max(0, start - NEAR): start].lower())
-    told = "+" if any(w in ANNOUNCE[name] for w in near) else "-" if any(w in DENY for w in near) else "0"
+    told = next(("+" if w in ANNOUNCE[name] else "-" for w in reversed(near) if w in ANNOUNCE[name] or w in DENY), "0")
     edges = text[max(0, start - 1): start] + text[end: end + 1]
     around = "-" if any(c.isalnum() or c in "\"'=/_#" for c in edges) else "+"
-    rule = "+" if strict else "-" if name == "card" else "0"
+    grouped = any(c in span for c in ("[(" if name == "email" else " -("))
+    rule = "+" if strict else "0"
     if name == "card":
+        rule = "+" if strict else "-"
         form = "+" if span[0] in "3456" else "-"
     elif name == "phone":
         form = "+" if re.search(r"[0-9]{3}[ .-][0-9]{4}$", span) else "0"
     elif name == "email":
-        form = "+" if re.search(r"(?:com|org|net|edu|gov|info|io|[a-z]{2})$", span) else "-"
+        if not strict and not grouped and "dot" not in span:
+            rule = "-"                          # "look at example.com"
+        form = "+" if re.search(r"(?:\.|dot[\])]? ?)(?:com|org|net|edu|gov|info|io|[a-z]{2})$", span) else "-"
     else:
-        form = "0" if ":" in span else "+" if span.count(".") == 3 else "0"
-    return f"{kind}{rule}{told}{around}{form}"
+        form = "0" if ":" in span else "+"
+    return f"{kind}{rule}{told}{around}{form}{'g' if grouped else 'p'}"
 
 
 def learn_patterns(counts: dict[str, int], rounds: int = 50) -> dict[str, float]:
     """Probability that spans with a vote pattern are personal data, from the patterns' counts.
 
     Expectation-maximisation alternates between each pattern's probability and each
-    labeler's rates of voting + and - on true and false spans; a logistic classifier on the
-    votes and kinds is then fitted to the probabilities.
+    labeler's rates of voting + and - on true and false spans; no vote is no evidence. Each
+    kind has its own share of true ones among candidates that nothing speaks against. A logistic classifier on votes, kind and form
+    is then fitted to the probabilities.
     """
     if not counts:
         return {}
     names = sorted(counts)
     weight = np.array([counts[n] for n in names], float)
-    cast = np.array([["+-0".index(v) for v in n[1:]] for n in names])            # 0 for, 1 against, 2 none
-    chance = np.clip(0.5 + 0.2 * ((cast == 0).sum(1) - (cast == 1).sum(1)), 0.05, 0.95)
-    prior = np.array([[8.0, 1.0, 3.0], [1.0, 8.0, 3.0]])                              # labelers beat chance
+    kinds = np.array([int(n[0]) for n in names])
+    cast = np.array([["+-0".index(v) for v in n[1:5]] for n in names])           # 0 for, 1 against, 2 none
+    strict = cast[:, 0] == 0
+    doubt = np.where((cast[:, 0] == 1) | (cast[:, 1] == 1), -3.0, 0.0)          # log odds before any vote
+    undoubted = np.where(strict | (doubt < 0), 0.0, weight)
+    chance = np.where(strict, 1.0, 1 / (1 + np.exp(-doubt)))
     for _ in range(rounds):
-        odds = np.log((weight @ chance + 1) / (weight @ (1 - chance) + 1)) * np.ones(len(names))
+        true, false = (np.bincount(kinds, undoubted * side, len(KINDS)) + 2 for side in (chance, 1 - chance))
+        odds = np.where(doubt < 0, doubt, np.log(true / false)[kinds])
         for labeler in range(cast.shape[1]):
-            rates = prior * weight.sum() * 0.02 + prior
+            rates = np.array([[8.0, 2.0, 0.0], [2.0, 8.0, 0.0]])                # labelers beat chance
             for side, share in enumerate((chance, 1 - chance)):
                 rates[side] += np.bincount(cast[:, labeler], weight * share, 3)
-            rates /= rates.sum(1, keepdims=True)
-            odds += np.log(rates[0] / rates[1])[cast[:, labeler]]
-        chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    kinds = np.array([int(n[0]) for n in names])
-    rows = np.concatenate([np.eye(3)[cast].reshape(len(names), -1), np.eye(len(KINDS))[kinds]], 1)
+            rates = rates[:, :2] / rates[:, :2].sum(1, keepdims=True)
+            odds += np.append(np.log(rates[0] / rates[1]), 0)[cast[:, labeler]]
+        chance = np.where(strict, 1.0, 1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+    rows = np.concatenate([np.eye(3)[cast].reshape(len(names), -1), np.eye(len(KINDS))[kinds],
+                           np.array([[n[5] == "g"] for n in names])], 1)
     line, share = np.zeros(rows.shape[1]), np.sqrt(weight) / np.sqrt(weight).sum()
     for _ in range(100):                        # Newton steps; frequent patterns weigh more
         said = 1 / (1 + np.exp(-np.clip(rows @ line, -30, 30)))
@@ -154,50 +173,51 @@ def learn_patterns(counts: dict[str, int], rounds: int = 50) -> dict[str, float]
     return dict(zip(names, 1 / (1 + np.exp(-np.clip(rows @ line, -30, 30)))))
 
 
-def accepted_patterns(docs: DataFrame, text_col: str = "text") -> set[str]:
-    """Vote patterns of loose spans that the classifier, fitted on all documents, accepts."""
-    def patterns(batches):
-        for batch in batches:
-            found: dict[str, int] = {}
-            for text in batch.column(0).to_pylist():
-                if text:
-                    strict = strict_spans(text)
-                    for group, sure in ((strict, True), (loose_spans(text, strict), False)):
-                        for span in group:
-                            cast = votes(text, *span, sure)
-                            found[cast] = found.get(cast, 0) + 1
-            yield pa.RecordBatch.from_pydict({"votes": pa.array(found.keys(), pa.string()),
-                                              "spans": pa.array(found.values(), pa.int64())})
-
-    counted = (docs.select(F.col(text_col).cast("string")).mapInArrow(patterns, "votes string, spans bigint")
-               .groupBy("votes").agg(F.sum("spans").alias("spans")).collect())
-    chances = learn_patterns({r["votes"]: r["spans"] for r in counted})
-    return {name for name, chance in chances.items() if chance >= CERTAIN}
-
-
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       accepted: set[str] | None = None) -> DataFrame:
-    """Each document's strict spans and those that the classifier adds.
-
-    Returns id, strict and added: arrays of (kind, start, end) ordered by kind and start.
-    """
-    accepted = accepted_patterns(docs, text_col) if accepted is None else accepted
+def candidate_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each document's strict and loose spans (id, strict, loose) with their vote patterns."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+    span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("votes", pa.string())]))
 
     def found(batches):
         for batch in batches:
-            strict, added = [], []
+            groups = ([], [])
             for text in batch.column("text").to_pylist():
-                sure, more = spans_of(text or "", accepted)
-                for out, group in ((strict, sure), (added, more)):
-                    out.append([{"kind": KINDS[k], "start": a, "end": b} for k, a, b in sorted(group)])
+                sure = strict_spans(text or "")
+                for out, spans in zip(groups, (sure, loose_spans(text or "", sure))):
+                    out.append([{"kind": KINDS[k], "start": a, "end": b, "votes": votes(text, k, a, b, spans is sure)}
+                                for k, a, b in sorted(spans)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(strict, span), pa.array(added, span)], ["id", "strict", "added"])
+                [batch.column("id"), *(pa.array(spans, span) for spans in groups)], ["id", "strict", "loose"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    item = "array<struct<kind: string, start: bigint, end: bigint>>"
-    return rows.mapInArrow(found, f"id {kind}, strict {item}, added {item}").withColumnRenamed("id", id_col)
+    item = "array<struct<kind: string, start: bigint, end: bigint, votes: string>>"
+    return rows.mapInArrow(found, f"id {kind}, strict {item}, loose {item}")
+
+
+def accepted_patterns(found: DataFrame) -> set[str]:
+    """Vote patterns that the classifier, fitted on the spans of all documents, accepts."""
+    counted = (found.select(F.explode(F.concat("strict.votes", "loose.votes")).alias("votes"))
+               .groupBy("votes").count().collect())
+    chances = learn_patterns({r["votes"]: r["count"] for r in counted})
+    return {name for name, chance in chances.items() if chance >= LIKELY}
+
+
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each document's strict spans and those that the classifier adds.
+
+    Returns id, strict and added: arrays of (kind, start, end) ordered by kind and start.
+    Texts are read once; their spans are kept while the classifier learns from them.
+    """
+    work_root(docs.sparkSession)
+    found = candidate_spans(docs, id_col, text_col).checkpoint()
+    accepted = sorted(accepted_patterns(found))
+
+    def plain(spans):
+        return F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),
+                                                     s["end"].alias("end")))
+
+    return found.select(F.col("id").alias(id_col), plain(F.col("strict")).alias("strict"),
+                        plain(F.filter("loose", lambda s: s["votes"].isin(accepted))).alias("added"))
 
 
 def spans_of(text: str, accepted: set[str]) -> tuple[list, list]:
@@ -218,7 +238,7 @@ def masked(text: str, accepted: set[str]) -> str:
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text", chars_col: str | None = None) -> DataFrame:
     """Replace personal data in all texts; other columns stay, ``chars_col`` gets the new length."""
-    accepted = accepted_patterns(docs, text_col)
+    accepted = accepted_patterns(candidate_spans(docs, text_col, text_col))
 
     def clean(batches):
         for batch in batches:
