@@ -50,14 +50,14 @@ def winnow(text: Column, gram: int = GRAM, dense: int = DENSE) -> Column:
             lambda at: F.shiftrightunsigned(F.xxhash64(F.substring(p, at, F.lit(4 * gram))), 1)
             .bitwiseAND(F.lit(HASH)).bitwiseOR(F.lit(LAST) - at)))
 
-    def least_of_four(low: Column, i: Column, step: int) -> Column:
-        return F.least(*[F.get(low, i + k * step if k else i) for k in range(4)])
+    def least_of_four(own: Column, low: Column, i: Column, step: int) -> Column:
+        return F.least(own, *[F.get(low, i + k * step) for k in (1, 2, 3)])
 
     def kept(every: Column, limit: Column) -> Column:
-        fours = F.transform(every, lambda x, i: least_of_four(every, i, 1))
+        fours = F.transform(every, lambda x, i: least_of_four(x, every, i, 1))
         # A minimum below the limit is kept at its own place; the limit itself marks it here.
         minima = let(fours, lambda four: F.transform(every, lambda x, i: F.when(x < limit, x).otherwise(
-            F.greatest(limit, least_of_four(four, i, 4)))))
+            F.greatest(limit, least_of_four(F.get(four, i), four, i, 4)))))
         full = F.size(every) - WINDOW + 1
         rest = F.filter(F.slice(every, full + 1, F.lit(WINDOW)), lambda x: x < limit)
         return F.array_remove(F.array_distinct(F.concat(F.slice(minima, F.lit(1), full), rest)), limit)
