@@ -13,7 +13,8 @@ from tickweave.operators import messages as M
 from tickweave.plans import analytics, quotes, spots, streams, trades
 from tickweave.sources.topics import read_table, topic_scan
 from tickweave.streaming import jobs as J
-from tickweave.streaming.sinks import run_available
+from tickweave.streaming.carried import ALERT_SCHEMA, live_spike_alerts
+from tickweave.streaming.sinks import read_batches, run_available
 
 DELAY = dt.timedelta(minutes=10)
 
@@ -127,8 +128,8 @@ def test_fanout_quarantine_and_trades_partition_messages(spark, data_dir):
 
 
 def test_spike_alert_stream_equals_batch(spark, data_dir):
-    got = streams.price_spike_alert_stream(spark, data_dir).select("topic", "partition", "offset", "direction")
-    want = analytics.price_spike_alerts(spark, data_dir).select("topic", "partition", "offset", "direction")
+    got = streams.price_spike_alert_stream(spark, data_dir)
+    want = analytics.price_spike_alerts(spark, data_dir)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
@@ -141,10 +142,8 @@ def test_spike_alert_stream_on_made_up_quotes(spark, tmp_path):
     from tickweave.sources.schemas import MESSAGE_SCHEMA
     spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "topic"))
     stream = topic_scan(spark, str(tmp_path / "topic"), streaming=True)
-    writer = (J.spike_alerts(stream).writeStream.outputMode("append").format("parquet")
-              .option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "cp")))
-    run_available(writer)
-    out = spark.read.parquet(str(tmp_path / "out")).collect()
+    run_available(live_spike_alerts(stream, str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "cp")))
+    out = read_batches(spark, str(tmp_path / "out"), ALERT_SCHEMA).collect()
     assert [(r["offset"], r["direction"]) for r in out] == [(1, "up")]
 
 

@@ -12,12 +12,10 @@ from ..operators import messages as M
 from ..operators import sequences as SQ
 from ..operators import sketches as SK
 from ..operators import windows as W
+from ..operators.changes import SPIKE_THRESHOLD, SPIKE_WINDOW_MS, price_changes, spikes
 from ..operators.sampling import asof_lookup, fixed_cadence_snapshot
 from ..sources.topics import read_table
 
-# Default alert rule: a move of more than 5% within one minute.
-SPIKE_THRESHOLD = 0.05
-SPIKE_WINDOW_MS = 60_000
 EWMA_ALPHA = 0.1
 
 
@@ -26,28 +24,11 @@ def _valid_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.where(F.col("symbol").isNotNull())
 
 
-def price_changes(valid: DataFrame, bucket_seconds: int = SQ.DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Each valid quote against the symbol's preceding valid quote; nulls for a first quote."""
-    rows = valid.select("topic", "partition", "offset", "symbol", "timestamp", "price")
-    prev = SQ.add_previous(rows, by=["symbol"], carry=["price", "timestamp"],
-                           bucket=SQ.time_bucket("timestamp", bucket_seconds))
-    ret = F.when(F.col("prev_price") != 0, (F.col("price") / F.col("prev_price")).cast("double") - 1)
-    return prev.select("topic", "partition", "offset", "symbol", "timestamp", "price", "prev_price",
-                       ret.alias("ret"), millis_between("timestamp", "prev_timestamp").alias("gap_ms"))
-
-
 def returns(valid: DataFrame, bucket_seconds: int = SQ.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Each valid quote that has a preceding one against it."""
     return price_changes(valid, bucket_seconds).where(F.col("gap_ms").isNotNull())
 
 
-def spikes(rets: DataFrame, threshold: float = SPIKE_THRESHOLD, within_ms: int = SPIKE_WINDOW_MS) -> DataFrame:
-    """Quotes that moved more than ``threshold`` within ``within_ms`` of the previous one."""
-    return (rets.where((F.col("gap_ms") <= within_ms) & (F.abs("ret") > threshold))
-            .select("topic", "partition", "offset", "symbol", "timestamp", "price", "prev_price", "ret",
-                    F.when(F.col("ret") > 0, F.lit("up")).otherwise(F.lit("down")).alias("direction")))
-
-
 def quote_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price change of each valid quote against the symbol's previous valid quote."""
     return returns(_valid_symbols(spark, data_dir))

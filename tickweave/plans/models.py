@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import messages as M
 from ..operators import models as MD
+from ..operators.changes import price_changes
 from ..sources.topics import read_table
-from .analytics import price_changes
 
 
 def _valid_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from ..session import run_folder
 from ..sources.stored_tables import MessageTotals
 from ..sources.topics import TABLE_SCHEMAS, folder_and_glob, read_table, table_path, topic_scan
 from ..streaming import jobs as J
-from ..streaming.carried import BTC_SCHEMA, SNAPSHOT_SCHEMA, live_btc_prices, live_snapshot
+from ..streaming.carried import (ALERT_SCHEMA, BTC_SCHEMA, SNAPSHOT_SCHEMA, live_btc_prices, live_snapshot,
+                                 live_spike_alerts)
 from ..streaming.live_feed import drain, live_feed, topic_folder_sink, topic_folder_stream
 from ..streaming.pipeline import await_all, quote_pipeline, table_sink
 from ..streaming.sinks import read_batches, run_available, run_processing_time
@@ -164,7 +165,9 @@ def spot_average_1m_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_spike_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts from the live quote stream: >5% move from the previous quote within a minute."""
     root = run_folder(spark, "spike_alert_stream")
-    return _append_to_table(J.spike_alerts(_quote_stream(spark, data_dir)), root)
+    writer = live_spike_alerts(_quote_stream(spark, data_dir), f"{root}/alerts")
+    run_available(writer.option("checkpointLocation", f"{root}/checkpoint"))
+    return read_batches(spark, f"{root}/alerts", ALERT_SCHEMA)
 
 
 def quote_price_snapshot_1m_stream(spark: SparkSession, data_dir: str) -> DataFrame:
