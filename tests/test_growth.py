@@ -59,3 +59,11 @@ def test_sliding_average_copies_no_slide_into_its_windows(spark):
     assert len(got) == len(want)
     assert {tuple(r)[:3]: (r[3], pytest.approx(r[4])) for r in got} == {k: (len(v), sum(v) / len(v)) for k, v in want.items()}
     assert "Expand" not in plan(found)
+
+
+@pytest.mark.parametrize("job", [markets.trade_quote_check])
+def test_quotes_are_decoded_once(spark, made_dir, job):
+    """What is returned reads decoded quotes; it doesn't parse the payloads again."""
+    found = job(spark, made_dir)
+    assert "from_json" not in plan(found)
+    assert found.count() > 0

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.text import canonical_symbol
 from ..functions.timeparts import floor_to, utc_day
+from ..session import landed
 from .sampling import asof_lookup
+from .sequences import DEFAULT_BUCKET_SECONDS
 from .windows import message_order
 
 VOLUME_TYPE = "decimal(28,0)"
@@ -62,13 +64,17 @@ def bitcoin_beta(closes: DataFrame, bitcoin: DataFrame, min_hours: int = 30) ->
 
 
 def trades_against_quotes(prints: DataFrame, valid: DataFrame) -> DataFrame:
-    """Every trade with the latest quote of its symbol at that moment, however it is written."""
+    """Every trade with the latest quote of its symbol at that moment, however it is written.
+
+    The lookup reads both sides twice, so they are landed once decoded and named.
+    """
     name = canonical_symbol(F.col("symbol"))
     trades = prints.distinct().select("seq", "symbol", F.col("ts").alias("timestamp"), "price", name.alias("name"))
     quotes = valid.where(F.col("symbol").isNotNull()).select(
         name.alias("name"), "timestamp", "partition", "offset", F.col("price").alias("quote_price"),
         F.col("timestamp").alias("quote_ts"))
-    found = asof_lookup(trades, quotes, ["quote_price", "quote_ts"], by=("name",))
+    found = asof_lookup(landed(trades, "named_trades"), landed(quotes, "named_quotes"), ["quote_price", "quote_ts"],
+                        by=("name",), bucket_seconds=DEFAULT_BUCKET_SECONDS)
     ratio = F.try_divide(F.col("price").cast("double"), F.col("quote_price").cast("double"))
     return found.select("seq", "symbol", F.col("timestamp").alias("ts"), "price", "quote_price", "quote_ts",
                         (ratio - 1).alias("deviation"))
