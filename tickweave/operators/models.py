@@ -135,10 +135,9 @@ def anomaly_scores(changes: DataFrame, hours: int = 120, threshold: float = 6.0)
     symbol's first quote, or with fewer than three returns to learn from.
     """
     rows = changes.withColumn("_hour", floor_to("timestamp", 3600))
-    hourly = (rows.where(F.col("ret").isNotNull()).groupBy("symbol", "_hour")
-              .agg(F.count(F.lit(1)).alias("n"), F.sum("ret").alias("s"), F.sum(F.col("ret") * F.col("ret")).alias("q")))
     # The rows of a symbol's quoted hours at most, whatever the number of quotes.
-    spans = rows.select("symbol", "_hour").distinct().join(hourly, ["symbol", "_hour"], "left")
+    spans = rows.where(F.col("symbol").isNotNull()).groupBy("symbol", "_hour").agg(
+        F.count("ret").alias("n"), F.sum("ret").alias("s"), F.sum(F.col("ret") * F.col("ret")).alias("q"))
     past = Window.partitionBy("symbol").orderBy("_hour").rowsBetween(-hours, -1)
     stats = spans.select("symbol", "_hour", *[F.sum(c).over(past).alias(f"_{c}") for c in ("n", "s", "q")])
     mean = F.try_divide("_s", "_n")

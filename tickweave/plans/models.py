@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators import messages as M
 from ..operators import models as MD
 from ..operators.changes import price_changes
+from ..session import landed
 from ..sources.topics import read_table
 
 
@@ -30,10 +31,10 @@ def quote_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Quotes that name no symbol have no history and no score.
     """
-    valid = M.valid_quotes(read_table(spark, data_dir, "quote_topic"))
+    valid = landed(M.valid_quotes(read_table(spark, data_dir, "quote_topic")), "valid_quotes")     # read several times
     changes = price_changes(valid.where(F.col("symbol").isNotNull()))
     nameless = valid.where(F.col("symbol").isNull()).select("topic", "partition", "offset", "symbol", "timestamp", "price")
-    return MD.anomaly_scores(changes.unionByName(nameless, allowMissingColumns=True))
+    return MD.anomaly_scores(landed(changes.unionByName(nameless, allowMissingColumns=True), "price_changes"))
 
 
 def spot_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
