@@ -61,7 +61,7 @@ def test_sliding_average_copies_no_slide_into_its_windows(spark):
     assert "Expand" not in plan(found)
 
 
-@pytest.mark.parametrize("job", [markets.trade_quote_check, models.quote_anomaly_model])
+@pytest.mark.parametrize("job", [markets.trade_quote_check, models.quote_anomaly_model, analytics.quote_price_snapshot_1m])
 def test_quotes_are_decoded_once(spark, made_dir, job):
     """What is returned reads decoded quotes; it doesn't parse the payloads again."""
     found = job(spark, made_dir)

@@ -14,6 +14,7 @@ from ..operators import sketches as SK
 from ..operators import windows as W
 from ..operators.changes import SPIKE_THRESHOLD, SPIKE_WINDOW_MS, price_changes, spikes
 from ..operators.sampling import asof_lookup, fixed_cadence_snapshot
+from ..session import landed
 from ..sources.topics import read_table
 
 EWMA_ALPHA = 0.1
@@ -156,10 +157,11 @@ def quote_price_snapshot_1m(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The series end with the last valid message, whether or not it names a symbol.
     """
-    decoded = decode_quotes(read_table(spark, data_dir, "quote_topic"))
-    last = decoded.where(F.col("reject_reason").isNull()).agg(F.unix_micros(F.max("timestamp"))).first()[0]
-    prices = _valid_symbols(spark, data_dir).select("symbol", "timestamp", "partition", "offset", "price")
-    return fixed_cadence_snapshot(prices, by=["symbol"], every_seconds=60, until=last)
+    decoded = decode_quotes(read_table(spark, data_dir, "quote_topic")).where(F.col("reject_reason").isNull())
+    # Read several times. Copies of a message may stay: they don't change the last price.
+    prices = landed(decoded.select("symbol", "timestamp", "partition", "offset", "price"), "quoted_prices")
+    last = prices.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    return fixed_cadence_snapshot(prices.where(F.col("symbol").isNotNull()), by=["symbol"], every_seconds=60, until=last)
 
 
 def closing_price_daily(spark: SparkSession, data_dir: str, close_hour_utc: int = 21) -> DataFrame:
