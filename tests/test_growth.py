@@ -1,17 +1,15 @@
-"""Jobs whose work must grow no faster than the feed: read once, store little, shuffle little."""
+"""Jobs whose work must grow no faster than the feed: read once, shuffle little."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tickweave.operators import audits, windows
-from tickweave.plans import analytics, feed, markets, models
-from tickweave.session import work_root
+from tickweave.plans import analytics, markets, models
 from tickweave.sources import schemas
 
 T0 = dt.datetime(2024, 1, 8, 14, 59, 0, tzinfo=dt.timezone.utc)
@@ -67,3 +65,12 @@ def test_quotes_are_decoded_once(spark, made_dir, job):
     found = job(spark, made_dir)
     assert "from_json" not in plan(found)
     assert found.count() > 0
+
+
+def test_member_lists_are_not_kept_for_every_message(spark):
+    """Copies are found by short rows: message keys lie beside a fingerprint, not beside the list."""
+    rows = [("t", 0, i // 2, b'[{"a":1,"b":null}]' if i % 4 < 2 else b'[{"a":2}]', None) for i in range(40)]
+    decoded = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary, reject_reason string")
+    found = audits.payload_fields(decoded)
+    assert {tuple(r) for r in found.collect()} == {("a", 20, 1.0), ("b", 10, 0.5)}
+    assert "xxhash64(keys" in plan(found)

@@ -95,18 +95,26 @@ def payload_fields(decoded_with_value: DataFrame) -> DataFrame:
     ``decoded_with_value`` holds decoded messages with ``value`` and
     ``reject_reason`` (stored copies allowed). A message counts when its payload
     is a JSON array with an object at element 0, whatever follows it there.
-    Copies are dropped once each message is reduced to its member list.
+    Copies are dropped once each message is reduced to a fingerprint of its member list;
+    each list itself travels once.
     """
     text = utf8_text(F.col("value"))
     array = text.rlike(ARRAY_START) & F.try_parse_json(text).isNotNull()
     candidates = decoded_with_value.where(
         F.col("reject_reason").isNull() | (F.col("reject_reason") != "bad_payload") | array)
     keys = F.array_distinct(F.json_object_keys(F.get_json_object(utf8_text(F.col("value")), "$[0]")))
-    considered = (candidates.select("topic", "partition", "offset", keys.alias("keys"))
-                  .where(F.col("keys").isNotNull()).distinct())
-    # A null entry per message counts the considered messages in the same pass.
-    fields = considered.select(F.explode(F.concat("keys", F.array(F.lit(None).cast("string")))).alias("field"))
-    counts = fields.groupBy("field").agg(F.count(F.lit(1)).alias("messages"))
+    considered = candidates.select("topic", "partition", "offset", keys.alias("keys")).where(F.col("keys").isNotNull())
+    h1, h2 = fingerprint("keys")
+    # Two rows a message: one with its key, and one with the list, equal for all that have it.
+    rows = considered.select(h1.alias("h1"), h2.alias("h2"), F.explode(F.array(
+        F.struct("topic", "partition", "offset", F.lit(None).cast("array<string>").alias("keys")),
+        F.struct(F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"),
+                 F.lit(None).cast("long").alias("offset"), "keys"))).alias("x")).select("h1", "h2", "x.*").distinct()
+    lists = (rows.groupBy("h1", "h2", "keys").agg(F.count("offset").alias("n"))
+             .groupBy("h1", "h2").agg(F.sum("n").alias("n"), F.first("keys", ignorenulls=True).alias("keys")))
+    # A null entry per list counts the considered messages in the same pass.
+    fields = lists.select("n", F.explode(F.concat("keys", F.array(F.lit(None).cast("string")))).alias("field"))
+    counts = fields.groupBy("field").agg(F.sum("n").alias("messages"))
     # One row per member name: the window below spans a handful of rows.
     total = F.max(F.when(F.col("field").isNull(), F.col("messages"))).over(Window.partitionBy())
     return (counts.select("field", "messages", total.alias("_total"))
