@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickweave.operators import audits, windows
+from tickweave.operators.histories import rebuilt_topic
 from tickweave.plans import analytics, markets, models
 from tickweave.sources import schemas
 
@@ -74,3 +75,13 @@ def test_member_lists_are_not_kept_for_every_message(spark):
     found = audits.payload_fields(decoded)
     assert {tuple(r) for r in found.collect()} == {("a", 20, 1.0), ("b", 10, 0.5)}
     assert "xxhash64(keys" in plan(found)
+
+
+def test_a_topic_is_rebuilt_from_one_reading(spark, made_dir):
+    """Made-up damage: every message stored twice, and every third sent again later under another offset."""
+    messages = spark.read.schema(schemas.MESSAGE_SCHEMA).parquet(f"{made_dir}/quote_topic.parquet")
+    resent = messages.where("offset % 3 = 0").withColumn("offset", F.col("offset") + 10_000)
+    found = rebuilt_topic(messages.union(messages).union(resent))
+    rows = found.select("partition", "new_offset", "offset").orderBy("partition", "new_offset").collect()
+    assert list(map(tuple, rows)) == [(p, i, 2 * i + p) for p in (0, 1) for i in range(1500)]
+    assert "Relation" not in plan(found)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from .audits import repeated_messages
-from .messages import distinct_messages
-from .sequences import DEFAULT_BUCKET_SECONDS, MESSAGE_ORDER, add_position, time_bucket
+from ..session import work_root
+from .audits import fingerprint
+from .sequences import DEFAULT_BUCKET_SECONDS, MESSAGE_ORDER, time_bucket
 from .windows import mean_of, window_stats
 
+# Whole messages of all topic partitions meet in a bucket, so it is narrower than for decoded rows.
+REBUILD_BUCKET_SECONDS = 600
+
 
 def price_history(valid: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """One row per run of equal prices of a symbol, numbered from 1, with the time it held.
@@ -56,19 +59,33 @@ def price_history(valid: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
         (F.coalesce("_following.nth", F.col("_total") + 1) - F.col("_nth")).cast("long").alias("quotes"))
 
 
-def rebuilt_topic(messages: DataFrame) -> DataFrame:
+def rebuilt_topic(messages: DataFrame, bucket_seconds: int = REBUILD_BUCKET_SECONDS) -> DataFrame:
     """The messages of a damaged dump in creation order, under unbroken offsets.
 
     Stored copies and producer re-sends are dropped; unreadable values stay. Adds
-    ``new_offset``, from 0 in every topic partition. Only keys and times are numbered;
-    values are joined to them afterwards.
+    ``new_offset``, from 0 in every topic partition. Copies and re-sends share their
+    creation time, so whole messages are shuffled once, by buckets of it, and numbered
+    there; a table with a row per bucket and topic partition carries the numbers on.
+    The rows are checkpointed, in order of creation within each topic partition.
     """
-    key = ["topic", "partition", "offset"]
-    resent = repeated_messages(messages.where(F.col("value").isNotNull()), ["value"]).select(*key)
-    kept = messages.select(*key, "timestamp").distinct().join(resent, key, "left_anti")
-    numbered = add_position(kept, ["topic", "partition"], time_bucket("timestamp"), ["timestamp", "offset"])
-    return distinct_messages(messages).join(
-        numbered.select(*key, (F.col("position") - 1).cast("long").alias("new_offset")), key)
+    work_root(messages.sparkSession)
+    content = [F.col("value").isNull(), F.length("value"), *fingerprint("value")]
+    names = [f"_k{i}" for i in range(len(content))]
+    rows = (messages.withColumn("_bucket", time_bucket("timestamp", bucket_seconds)).repartitionByRange("_bucket")
+            .withColumns(dict(zip(names, content))))
+    alike = Window.partitionBy("_bucket", "timestamp", *names).orderBy("partition", "offset", "topic")
+    place, key = F.struct("partition", "offset"), F.struct("partition", "offset", "topic")
+    rows = rows.withColumns({"_original": F.first(place).over(alike), "_before": F.lag(key).over(alike)})
+    rows = rows.where((F.col("value").isNull() | (F.col("_original") == place)) & ~F.col("_before").eqNullSafe(key))
+
+    bucket = ["topic", "partition", "_bucket"]
+    inside = Window.partitionBy("_bucket", "topic", "partition").orderBy("timestamp", "offset")
+    rows = rows.select(*messages.columns, "_bucket", F.row_number().over(inside).alias("_nth")).checkpoint()
+    earlier = Window.partitionBy("topic", "partition").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n")).select(
+        *bucket, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(F.broadcast(before), bucket).select(
+        *messages.columns, (F.col("_before") + F.col("_nth") - 1).cast("long").alias("new_offset"))
 
 
 def late_corrections(valid: DataFrame, late: DataFrame, duration: str = "5 seconds") -> DataFrame:
