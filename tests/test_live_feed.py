@@ -128,3 +128,14 @@ def test_messages_count_once_in_any_order(spark, tmp_path):
     for batch in (rows[6:], rows[:8] + rows[:1], [], rows[3:5]):
         totals.take_in(spark.createDataFrame(batch, schema))
     assert {r["k"]: r["n"] for r in totals.read().collect()} == {"a": 6, "b": 6}
+
+
+def test_topic_partitions_in_other_groups_stay_as_they_are(spark, tmp_path):
+    schema = "topic string, partition int, offset long, timestamp timestamp, k string, n int"
+    totals = MessageTotals(spark, str(tmp_path / "totals"), "k string", {"n": ("long", F.sum)}, groups=2)
+    for partition in (0, 1, 3, 1):
+        before = totals.table._log()[1]
+        totals.take_in(spark.createDataFrame([("t", partition, i, T0, "a", 1) for i in range(3)], schema))
+        after = totals.table._log()[1]
+        assert sum(after[part] != folder for part, folder in before.items()) == (partition == 3 or len(before) == 2)
+    assert [tuple(row) for row in totals.read().collect()] == [("a", 9)]
