@@ -17,6 +17,8 @@ empty fingerprint. Very long texts are read whole, and repeated texts have equal
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,31 +44,37 @@ def lowest_share(size: Column, dense: int) -> Column:
 
 def winnow(text: Column, gram: int = GRAM, dense: int = DENSE) -> Column:
     """The kept entries (array of long) of a text, in order of position."""
-    def entries(points: Column) -> Column:
-        # Four bytes a character: a gram is cut out without a search for its start.
-        padded = F.concat(F.lit(bytes(4 * (gram - 1))), points)
-        return let(padded, lambda p: F.transform(
-            F.sequence(F.lit(1), F.length(points), F.lit(4)),
-            lambda at: F.shiftrightunsigned(F.xxhash64(F.substring(p, at, F.lit(4 * gram))), 1)
-            .bitwiseAND(F.lit(HASH)).bitwiseOR(F.lit(LAST) - at)))
+    none = F.lit(0).cast("long")
+    ahead = 4 * (gram - 1)
 
-    def least_of_four(own: Column, low: Column, i: Column, step: int) -> Column:
-        return F.least(own, *[F.get(low, i + k * step) for k in (1, 2, 3)])
+    def entries(padded: Column) -> Column:
+        # Four bytes a character: a gram is cut out without a search for its start.
+        return F.transform(
+            F.sequence(F.lit(1), F.length(padded) - ahead, F.lit(4)),
+            lambda at: F.shiftrightunsigned(F.xxhash64(F.substring(padded, at, F.lit(ahead + 4))), 1)
+            .bitwiseOR(F.lit(LAST)) - at)
+
+    def with_minima(low: Column, body: Callable[[Column], Column], reach: int = 1) -> Column:
+        # Each place holds the least of the ``reach`` entries that end there. Joined to a copy of
+        # the whole array moved by as many places, it holds the least of twice as many.
+        if reach == WINDOW:
+            return body(low)
+        moved = F.concat(F.array_repeat(none, reach), low)
+        return let(F.zip_with(low, moved, lambda a, b: F.least(a, b)), lambda wide: with_minima(wide, body, 2 * reach))
 
     def kept(every: Column, limit: Column) -> Column:
-        fours = F.transform(every, lambda x, i: least_of_four(x, every, i, 1))
-        # A minimum below the limit is kept at its own place; the limit itself marks it here.
-        minima = let(fours, lambda four: F.transform(every, lambda x, i: F.when(x < limit, x).otherwise(
-            F.greatest(limit, least_of_four(F.get(four, i), four, i, 4)))))
-        full = F.size(every) - WINDOW + 1
-        rest = F.filter(F.slice(every, full + 1, F.lit(WINDOW)), lambda x: x < limit)
-        return F.array_remove(F.array_distinct(F.concat(F.slice(minima, F.lit(1), full), rest)), limit)
+        # An entry below the limit is kept at its own place, and a minimum where its window ends.
+        # The limit itself marks the rest: also windows that reach beyond the text, whose least is 0.
+        return with_minima(F.concat(every, F.array(none)), lambda minima: F.array_remove(
+            F.zip_with(every, minima, lambda x, low: F.least(x, F.greatest(limit, low))), limit))
 
     # Single blanks, by far the most, are left alone.
     points = F.encode(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s{2,}|[^\S ]", " ")), "UTF-32")
-    return let(points, lambda p: F.when(F.length(p) == 0, F.array().cast("array<bigint>")).otherwise(
+    # ``let`` copies what its body returns, so long arrays are only passed inwards.
+    return F.array_distinct(let(F.concat(F.lit(bytes(ahead)), points), lambda p: F.when(
+        F.length(p) == ahead, F.array().cast("array<bigint>")).otherwise(
         let(entries(p), lambda every: F.when(F.size(every) <= max(dense, WINDOW), every).otherwise(
-            let(lowest_share(F.size(every), dense), lambda limit: kept(every, limit))))))
+            let(lowest_share(F.size(every), dense), lambda limit: kept(every, limit)))))))
 
 
 def positions_and_hashes(kept: Column) -> Column:
