@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tickweave.operators import audits, windows
+from tickweave.operators import audits, messages as M, trades, windows
 from tickweave.operators.histories import rebuilt_topic
 from tickweave.plans import analytics, markets, models
 from tickweave.sources import schemas
@@ -68,6 +68,26 @@ def test_quotes_are_decoded_once(spark, made_dir, job):
     assert found.count() > 0
 
 
+def test_winning_trades_shuffle_messages_once(spark):
+    """Made-up messages, each stored twice: copies are not removed first, as a maximum ignores them."""
+    quotes = [("A", "2", "9:30", 1), ("A", "3", "9:30", 2), ("A", "9", "9:30", 0), ("A", "4", None, 3),
+              (None, "5", "9:30", 4), (None, "6", "9:30", 5), (None, "7", None, 6), ("B", None, "9:30", 7)]
+    rows = [(T0 + dt.timedelta(seconds=s), i, *q) for i, (*q, s) in enumerate(quotes)] * 2
+    element = F.struct(F.col("symbol").alias("StockSymbol"), F.col("price").alias("LastTradePrice"),
+                       F.col("at").alias("LastTradeTime"))
+    stored = spark.createDataFrame(rows, "timestamp timestamp, offset long, symbol string, price string, at string").select(
+        F.lit("quotes").alias("topic"), F.lit(0).alias("partition"), "offset", "timestamp",
+        F.to_json(F.array(element)).cast("binary").alias("value"))
+    found = trades.winning_trades(trades.trade_rows(M.valid_quotes(stored)))
+    got = found.select("stock_symbol", "trade_time", F.col("trade_price").cast("int"), F.unix_seconds("last_ts")).collect()
+    start = int(T0.timestamp())
+    assert {tuple(r) for r in got} == {("A", "9:30", 3, start + 2), ("A", None, 4, start + 3),
+                                       (None, "9:30", 6, start + 5), (None, None, 7, start + 6)}
+    assert len(got) == 4
+    assert plan(found).count("Aggregate") == 1
+    assert trades.winning_trades(trades.trade_rows(M.valid_quotes(stored.limit(0)))).count() == 0
+
+
 def test_member_lists_are_not_kept_for_every_message(spark):
     """Copies are found by short rows: message keys lie beside a fingerprint, not beside the list."""
     rows = [("t", 0, i // 2, b'[{"a":1,"b":null}]' if i % 4 < 2 else b'[{"a":2}]', None) for i in range(40)]
