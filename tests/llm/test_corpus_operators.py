@@ -134,6 +134,21 @@ def test_fingerprints_keep_rightmost_minima_and_lowest_hashes(docs):
         assert length < 2000 or len(row["kept"]) < 0.2 * length or len(set(row["text"].split())) < 4
 
 
+def test_window_minima_of_repetitive_texts(spark):
+    """Texts with many equal grams, around the ends of windows; hashes are compared without a set of them all."""
+    made = ["a" * 500, "ab" * 300, "=" * 140 + prose(4, 60) + "=" * 140, prose(5, 40) * 6, "x" * 128, "x" * 129, None, " "]
+    made += [(prose(6, 80) + "-" * 20)[-n:] for n in range(129, 146)]
+    texts = spark.createDataFrame([(t,) for t in made], "text string")
+    found = texts.select(fingerprints.winnow(F.col("text")).alias("kept"))
+    every = texts.select(fingerprints.winnow(F.col("text"), dense=10 ** 6)).collect()
+    for (kept,), (all_of,) in zip(found.collect(), every, strict=True):
+        n, window = len(all_of), fingerprints.WINDOW
+        minima = {min(all_of[i:i + window]) for i in range(n - window + 1)}
+        assert kept == [k for k in all_of if n <= fingerprints.DENSE or k in minima
+                        or k >> 32 < int(fingerprints.DENSE * 2 ** 31 / n)]
+    assert "array_distinct" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_one_more_letter_changes_fingerprints_little_at_any_length(spark):
     text = prose(3, 80).replace(" ", "-")
     rows = spark.createDataFrame([(n, text[:n], text[:n + 1]) for n in range(1, 401)], "n int, a string, b string")

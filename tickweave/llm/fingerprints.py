op6_document_fingerprints: compare only low hashes when finding window minima

Symptom: Fingerprints took 2,139 JVM CPU seconds per GB of documents.
Evidence: Timed alone, hashing took under a third of the fingerprint expression; the rest looked up seven neighbours of every character and removed repeats from an array as long as the text.
Fix: Hashes are cut into blocks of eight. Only those as low as the least of a nearby block can be the least of a window (about a fifth), and only they are compared with each other. Fingerprints are the same.
Effect: at 0.6 GB of input CPU 2079 -> 1622 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 176 -> 125 s, peak JVM execution memory of a task 375 -> 375 MB; at 6 GB of input CPU 18056 -> 14301 s, shuffle 6.84 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 199 -> 156 s, peak JVM execution memory of a task 475 -> 476 MB; with hot keys, at 0.6 GB of input CPU 814 -> 531 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 58 -> 34 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -27,7 +27,9 @@ DENSE = 128
 #: the least entry has the smallest hash and, among equals, the last place. Places count bytes
 #: from 1, four to a character.
 LAST = (1 << 32) - 1
-HASH = ((1 << 31) - 1) << 32
+#: Entries are also taken in blocks, half as long as a window.
+BLOCK_BITS = 3
+BLOCK = 1 << BLOCK_BITS
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -40,33 +42,48 @@ def lowest_share(size: Column, dense: int) -> Column:
     return F.shiftleft(F.floor(F.lit(dense * float(1 << 31)) / size).cast("long"), 32)
 
 
+def lowest(every: Column, limit: Column) -> Column:
+    """The entries below ``limit`` and the least entry of every window, in order of position.
+
+    A window has at least one whole block in it, so its least entry is no higher than the
+    least of its own block or of one beside it. Only the few entries as low as that are
+    compared with each other.
+    """
+    blocks = F.transform(F.sequence(F.lit(0), F.size(every) - 1, F.lit(BLOCK)),
+                         lambda i: F.least(*[F.get(every, i + k) for k in range(BLOCK)]))
+    bounds = let(blocks, lambda least: F.transform(
+        least, lambda own, b: F.greatest(limit, own, F.get(least, b - 1), F.get(least, b + 1))))
+    low = let(bounds, lambda bound: F.filter(every, lambda x, i: x <= F.get(bound, F.shiftright(i, BLOCK_BITS))))
+
+    def next_lower(low: Column, x: Column, i: Column, step: int, end: Column) -> Column:
+        return F.coalesce(*[F.when(F.get(low, i + k * step) < x, F.get(low, i + k * step))
+                            for k in range(1, WINDOW)], end)
+
+    def is_least(low: Column, x: Column, i: Column) -> Column:
+        # A window fits between the lower entries on both sides, or the ends of the text.
+        before = next_lower(low, x, i, -1, F.lit(LAST + 3))
+        after = next_lower(low, x, i, 1, F.lit(LAST - 1) - 4 * F.size(every))
+        return (before - after).bitwiseAND(F.lit(LAST)) > 4 * WINDOW
+
+    return let(low, lambda low: F.filter(low, lambda x, i: (x < limit) | is_least(low, x, i)))
+
+
 def winnow(text: Column, gram: int = GRAM, dense: int = DENSE) -> Column:
     """The kept entries (array of long) of a text, in order of position."""
     def entries(points: Column) -> Column:
         # Four bytes a character: a gram is cut out without a search for its start.
+        # The lower bits are all set before the place is taken off them.
         padded = F.concat(F.lit(bytes(4 * (gram - 1))), points)
         return let(padded, lambda p: F.transform(
             F.sequence(F.lit(1), F.length(points), F.lit(4)),
             lambda at: F.shiftrightunsigned(F.xxhash64(F.substring(p, at, F.lit(4 * gram))), 1)
-            .bitwiseAND(F.lit(HASH)).bitwiseOR(F.lit(LAST) - at)))
-
-    def least_of_four(own: Column, low: Column, i: Column, step: int) -> Column:
-        return F.least(own, *[F.get(low, i + k * step) for k in (1, 2, 3)])
-
-    def kept(every: Column, limit: Column) -> Column:
-        fours = F.transform(every, lambda x, i: least_of_four(x, every, i, 1))
-        # A minimum below the limit is kept at its own place; the limit itself marks it here.
-        minima = let(fours, lambda four: F.transform(every, lambda x, i: F.when(x < limit, x).otherwise(
-            F.greatest(limit, least_of_four(F.get(four, i), four, i, 4)))))
-        full = F.size(every) - WINDOW + 1
-        rest = F.filter(F.slice(every, full + 1, F.lit(WINDOW)), lambda x: x < limit)
-        return F.array_remove(F.array_distinct(F.concat(F.slice(minima, F.lit(1), full), rest)), limit)
+            .bitwiseOR(F.lit(LAST)) - at))
 
     # Single blanks, by far the most, are left alone.
     points = F.encode(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s{2,}|[^\S ]", " ")), "UTF-32")
     return let(points, lambda p: F.when(F.length(p) == 0, F.array().cast("array<bigint>")).otherwise(
         let(entries(p), lambda every: F.when(F.size(every) <= max(dense, WINDOW), every).otherwise(
-            let(lowest_share(F.size(every), dense), lambda limit: kept(every, limit))))))
+            let(lowest_share(F.size(every), dense), lambda limit: lowest(every, limit))))))
 
 
 def positions_and_hashes(kept: Column) -> Column:
