@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tickweave.operators import audits, messages as M, trades, windows
+from tickweave.operators import audits, markets as K, messages as M, trades, windows
 from tickweave.operators.histories import rebuilt_topic
 from tickweave.plans import analytics, markets, models
 from tickweave.sources import schemas
@@ -88,6 +88,26 @@ def test_winning_trades_shuffle_messages_once(spark):
     assert trades.winning_trades(trades.trade_rows(M.valid_quotes(stored.limit(0)))).count() == 0
 
 
+def test_trades_find_the_last_quote_of_an_instant(spark, made_dir):
+    """Made-up trades and quotes, each stored twice, some without a symbol or with a blank one."""
+    def at(column):
+        return F.timestamp_seconds(F.lit(int(T0.timestamp())) + F.col(column))
+
+    trade_rows = [(1, 10, "a "), (2, 7300, "A"), (3, 10, None), (4, 10, " "), (5, 1, "A"), (6, 10, "B")] * 2
+    prints = spark.createDataFrame(trade_rows, "seq long, s int, symbol string").select(
+        "seq", at("s").alias("ts"), "symbol", F.lit(6).cast("decimal(18,6)").alias("price"), F.lit(1).alias("volume"))
+    quote_rows = [("A", 5, 0, 2), ("A", 5, 1, 3), ("A", 20, 2, 4), (None, 5, 3, 5), ("", 5, 4, 6)] * 2
+    quotes = spark.createDataFrame(quote_rows, "symbol string, s int, offset long, p int").select(
+        "symbol", at("s").alias("timestamp"), F.lit(0).alias("partition"), "offset",
+        F.col("p").cast("decimal(18,6)").alias("price"))
+    found = K.trades_against_quotes(prints, quotes)
+    got = found.select("seq", "symbol", F.col("quote_price").cast("int"), "deviation").collect()
+    assert sorted(map(tuple, got)) == [(1, "a ", 3, 1.0), (2, "A", 4, 0.5), (3, None, None, None),
+                                       (4, " ", 6, 0.0), (5, "A", None, None), (6, "B", None, None)]
+    messages = spark.read.schema(schemas.MESSAGE_SCHEMA).parquet(f"{made_dir}/quote_topic.parquet")
+    assert plan(K.last_of_each_instant(M.valid_quotes(messages))).count("Aggregate") == 1
+
+
 def test_member_lists_are_not_kept_for_every_message(spark):
     """Copies are found by short rows: message keys lie beside a fingerprint, not beside the list."""
     rows = [("t", 0, i // 2, b'[{"a":1,"b":null}]' if i % 4 < 2 else b'[{"a":2}]', None) for i in range(40)]

@@ -63,6 +63,16 @@ def bitcoin_beta(closes: DataFrame, bitcoin: DataFrame, min_hours: int = 30) ->
             "cov", F.sqrt("var") * F.sqrt("own_var"))).alias("corr"))
 
 
+def last_of_each_instant(valid: DataFrame) -> DataFrame:
+    """The last quote of every symbol and instant, the only one that a lookup by time can find.
+
+    The only aggregate is a maximum, which stored copies don't change, so Spark leaves out a
+    ``distinct()`` before it, and its shuffle of whole messages.
+    """
+    return (valid.where(F.col("symbol").isNotNull()).groupBy("symbol", "timestamp")
+            .agg(F.max(F.struct("partition", "offset", "price")).alias("last")).select("symbol", "timestamp", "last.*"))
+
+
 def trades_against_quotes(prints: DataFrame, valid: DataFrame) -> DataFrame:
     """Every trade with the latest quote of its symbol at that moment, however it is written.
 
@@ -70,7 +80,7 @@ def trades_against_quotes(prints: DataFrame, valid: DataFrame) -> DataFrame:
     """
     name = canonical_symbol(F.col("symbol"))
     trades = prints.distinct().select("seq", "symbol", F.col("ts").alias("timestamp"), "price", name.alias("name"))
-    quotes = valid.where(F.col("symbol").isNotNull()).select(
+    quotes = last_of_each_instant(valid).select(
         name.alias("name"), "timestamp", "partition", "offset", F.col("price").alias("quote_price"),
         F.col("timestamp").alias("quote_ts"))
     found = asof_lookup(landed(trades, "named_trades"), landed(quotes, "named_quotes"), ["quote_price", "quote_ts"],
